@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.prefix import DEFAULT_BLOCKS, count_at_most, running_totals
+from txnrisk.operators.prefix import DEFAULT_BLOCKS, running_totals
 
 
 def exact_cuts(
@@ -30,15 +30,17 @@ def exact_cuts(
     buckets: int,
     blocks: int | None = DEFAULT_BLOCKS,
 ) -> DataFrame:
-    """Exact cuts per group from (group, value, weight) rows, one per distinct non-NULL value.
+    """Exact cuts per group from (group, value, weight) rows with non-NULL values.
 
-    Returns (group..., cuts array<double>) for every group that has values.
+    A value may appear on several rows (for example once per label); its
+    weight is the sum over them. Returns (group..., cuts array<double>) for
+    every group that has values.
     """
     b = int(buckets)
     if b < 2:
         return values.groupBy(*group_cols).agg(F.array().cast("array<double>").alias("cuts"))
     rt = running_totals(values, group_cols, value_col, [weight_col], blocks)
-    cum, w, n = F.col(f"cum_{weight_col}"), F.col(weight_col), F.col(f"total_{weight_col}")
+    cum, w, n = F.col(f"cum_{weight_col}"), F.col(f"at_{weight_col}"), F.col(f"total_{weight_col}")
     first_k = F.floor((cum - w) * b / n).cast("long") + 1
     # integer division keeps c*B >= k*n exact
     last_k = F.least(F.expr(f"(cum_{weight_col} * {b}) div total_{weight_col}"), F.lit(b - 1))
@@ -46,7 +48,7 @@ def exact_cuts(
     # with values gets at least one cut
     owners = rt.where(first_k <= last_k)
     return owners.groupBy(*group_cols).agg(
-        F.array_sort(F.collect_list(F.col(value_col).cast("double"))).alias("cuts")
+        F.array_sort(F.collect_set(F.col(value_col).cast("double"))).alias("cuts")
     )
 
 
@@ -68,9 +70,17 @@ def approx_cuts(
 
 
 def bucket_of(cuts: Column, value: Column, buckets: int) -> Column:
-    """Number of cuts <= value; -1 for a missing value."""
+    """Number of cuts <= value; -1 for a missing value.
+
+    With at most B-1 cuts the count is an unrolled sum of comparisons, which
+    stays inside whole-stage code generation.
+    """
     v = F.nanvl(value.cast("double"), F.lit(None).cast("double"))
-    found = count_at_most(F.coalesce(cuts, F.array().cast("array<double>")), v, max(1, int(buckets) - 1))
+    terms = [
+        F.coalesce((F.try_element_at(cuts, F.lit(k)) <= v).cast("int"), F.lit(0))
+        for k in range(1, max(2, int(buckets)))
+    ]
+    found = sum(terms[1:], terms[0])
     return F.when(v.isNull(), F.lit(-1)).otherwise(found)
 
 

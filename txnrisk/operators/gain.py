@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +60,25 @@ class Binned:
 
     stats: DataFrame
     cuts: DataFrame
+    counted: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop whatever of this result is cached."""
+        for df in (self.counted, self.stats, self.cuts):
+            if df is not None and df.storageLevel.useMemory:
+                df.unpersist()
+
+    def cache_small(self, group_cols: list[str]) -> "Binned":
+        """Cache the cuts and branch counts, which are small (groups x features x
+        branches), so the gain and child queries that follow read them once.
+
+        The branch counts are hash-partitioned by (group, feature), so the
+        per-feature aggregations and joins that follow need no further shuffle.
+        """
+        self.cuts = self.cuts.persist(StorageLevel.MEMORY_AND_DISK)
+        self.stats = self.stats.repartition(*group_cols, "feature").persist(StorageLevel.MEMORY_AND_DISK)
+        self.stats.count()
+        return self
 
 
 def bin_long(
@@ -69,23 +89,26 @@ def bin_long(
     buckets: int,
     relative_error: float = 0.0,
     blocks: int | None = DEFAULT_BLOCKS,
-    materialize: bool = True,
+    materialize: str | None = "checkpoint",
 ) -> Binned:
     """Count rows per (group, feature, branch, label) from the long form.
 
     The per-value counts feed both the cuts and the branch counts, so they are
-    checkpointed once unless ``materialize`` is off.
+    materialized once: written to the checkpoint folder ("checkpoint"), or
+    cached ("persist") when the caller's input is itself a written table and a
+    lost block is cheap to recompute; call ``release`` when done.
     """
     g = list(group_cols)
     counted = long.groupBy(*g, "feature", "num", "cat", label).agg(F.count(F.lit(1)).alias("n"))
-    if materialize:
+    if materialize == "checkpoint":
         counted = checkpointed(counted)
+    elif materialize == "persist":
+        counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
     numeric = counted.where(F.col("num").isNotNull())
     if relative_error and relative_error > 0:
         cuts = approx_cuts(long.where(F.col("num").isNotNull()), [*g, "feature"], "num", buckets, relative_error)
     else:
-        values = numeric.groupBy(*g, "feature", "num").agg(F.sum("n").alias("w"))
-        cuts = exact_cuts(values, [*g, "feature"], "num", "w", buckets, blocks)
+        cuts = exact_cuts(numeric.select(*g, "feature", "num", "n"), [*g, "feature"], "num", "n", buckets, blocks)
     is_cat = F.col("feature").isin(list(spec.categorical)) if spec.categorical else F.lit(False)
     bucket = F.when(is_cat, F.lit(None).cast("int")).otherwise(bucket_of(F.col("cuts"), F.col("num"), buckets))
     stats = (
@@ -94,7 +117,7 @@ def bin_long(
         .groupBy(*g, "feature", "cat", "bucket", label)
         .agg(F.sum("n").alias("n"), F.min("num").alias("lo"), F.max("num").alias("hi"))
     )
-    return Binned(stats, cuts)
+    return Binned(stats, cuts, counted)
 
 
 def bin_features(

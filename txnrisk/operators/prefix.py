@@ -56,11 +56,13 @@ def running_totals(
     weight_cols: list[str],
     blocks: int | None = DEFAULT_BLOCKS,
 ) -> DataFrame:
-    """Add ``cum_<w>`` (total of w over rows with order value <= this row's) and
-    ``total_<w>`` (the group's total) for every weight column.
+    """Add, for every weight column w, ``cum_<w>`` (total of w over the rows of
+    the group whose order value is <= this row's), ``at_<w>`` (total of w over
+    rows with exactly this order value) and ``total_<w>`` (the group's total).
 
-    ``df`` must hold one row per (group, order value) with non-NULL order values;
-    aggregate before calling. ``blocks`` of None sizes the blocks from the data.
+    Order values must be non-NULL; rows may repeat an order value, and all rows
+    with one value share its totals. ``blocks`` of None sizes the blocks from
+    the data.
     """
     g = list(group_cols)
     if blocks is None and g:
@@ -71,11 +73,13 @@ def running_totals(
         return out.drop("_all")
     if blocks <= 1:
         # one sorted window per group is small enough
-        upto = Window.partitionBy(*g).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        upto = Window.partitionBy(*g).orderBy(order_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        same = Window.partitionBy(*g).orderBy(order_col).rangeBetween(Window.currentRow, Window.currentRow)
         whole_group = Window.partitionBy(*g)
         return df.select(
             *df.columns,
             *[F.sum(w).over(upto).alias(f"cum_{w}") for w in weight_cols],
+            *[F.sum(w).over(same).alias(f"at_{w}") for w in weight_cols],
             *[F.sum(w).over(whole_group).alias(f"total_{w}") for w in weight_cols],
         )
     probs = [i / blocks for i in range(1, blocks)]
@@ -87,10 +91,17 @@ def running_totals(
         .withColumn("_block", count_at_most(F.col("_bounds"), F.col(order_col), blocks - 1))
         .drop("_bounds")
     )
-    within = Window.partitionBy(*g, "_block").orderBy(order_col).rowsBetween(
+    # equal values always share a block, so ties never straddle two blocks
+    within = Window.partitionBy(*g, "_block").orderBy(order_col).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = with_block.withColumns({f"_local_{w}": F.sum(w).over(within) for w in weight_cols})
+    same = Window.partitionBy(*g, "_block").orderBy(order_col).rangeBetween(Window.currentRow, Window.currentRow)
+    local = with_block.withColumns(
+        {
+            **{f"_local_{w}": F.sum(w).over(within) for w in weight_cols},
+            **{f"at_{w}": F.sum(w).over(same) for w in weight_cols},
+        }
+    )
     block_totals = with_block.groupBy(*g, "_block").agg(
         *[F.sum(w).alias(f"_block_{w}") for w in weight_cols]
     )
@@ -108,5 +119,6 @@ def running_totals(
     return out.select(
         *df.columns,
         *[(F.col(f"_offset_{w}") + F.col(f"_local_{w}")).alias(f"cum_{w}") for w in weight_cols],
+        *[F.col(f"at_{w}") for w in weight_cols],
         *[F.col(f"total_{w}") for w in weight_cols],
     )

@@ -127,6 +127,42 @@ def _feature_value(feature_col: Column, spec: FeatureSpec, numeric: bool) -> Col
     return expr
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _step_sql(spec: FeatureSpec, max_ranges: int) -> str:
+    """SQL for one routing step: the child of ``_node`` that a row moves to,
+    or ``_node`` itself at a leaf or when no child matches."""
+    num_cases = " ".join(
+        f"WHEN '{f}' THEN nanvl(CAST({_quote(f)} AS DOUBLE), CAST(NULL AS DOUBLE))" for f in spec.numeric
+    )
+    num = f"(CASE _feature {num_cases} END)" if spec.numeric else "CAST(NULL AS DOUBLE)"
+    cat_cases = " ".join(f"WHEN '{f}' THEN CAST({_quote(f)} AS STRING)" for f in sorted(spec.categorical))
+    cat = f"(CASE _feature {cat_cases} END)" if spec.categorical else "CAST(NULL AS STRING)"
+    steps, step = [], 1
+    while step * 2 <= max(1, max_ranges):
+        step *= 2
+    while step >= 1:
+        steps.append(str(step))
+        step //= 2
+    idx = (
+        f"aggregate(array({', '.join(steps)}), 0, (p, s) -> "
+        f"IF(p + s <= size(_los) AND try_element_at(_los, p + s) <= {num}, p + s, p))"
+    )
+    in_range = (
+        f"(CASE WHEN {idx} > 0 AND {num} <= try_element_at(_his, {idx}) "
+        f"THEN try_element_at(_range_children, {idx}) END)"
+    )
+    cats = ", ".join(f"'{f}'" for f in sorted(spec.categorical)) or "NULL"
+    child = (
+        f"CASE WHEN _feature IN ({cats}) THEN "
+        f"(CASE WHEN {cat} IS NULL THEN _null_child ELSE try_element_at(_cat_children, {cat}) END) "
+        f"ELSE (CASE WHEN {num} IS NULL THEN _missing_child ELSE {in_range} END) END"
+    )
+    return f"CASE WHEN _feature IS NULL THEN _node ELSE coalesce({child}, _node) END"
+
+
 class TreeModel:
     """A trained or stored multiway tree; the node table is the whole model."""
 
@@ -249,30 +285,31 @@ class TreeModel:
         splits = F.broadcast(self.split_table(spark))
         root = next(n for n in self.node_list if n.parent_path is None)
         out = df.withColumn("_node", F.lit(root.node_id))
-        cols = out.columns
+        cols = [c for c in out.columns if c != "_node"]
         max_ranges = max([len(k) for k in self.children().values()] + [1])
+        step = F.expr(_step_sql(self.spec, max_ranges)).alias("_node")
         for _ in range(self.depth()):
-            step = out.join(splits, "_node", "left")
-            feature = F.col("_feature")
-            num = _feature_value(feature, self.spec, numeric=True)
-            cat = _feature_value(feature, self.spec, numeric=False)
-            is_cat = feature.isin(list(self.spec.categorical)) if self.spec.categorical else F.lit(False)
-            idx = count_at_most_expr(F.col("_los"), num, max_ranges)
-            in_range = F.when(
-                (idx > 0) & (num <= F.try_element_at(F.col("_his"), idx)),
-                F.try_element_at(F.col("_range_children"), idx),
-            )
-            numeric_child = F.when(num.isNull(), F.col("_missing_child")).otherwise(in_range)
-            categorical_child = F.when(cat.isNull(), F.col("_null_child")).otherwise(
-                F.try_element_at(F.col("_cat_children"), cat)
-            )
-            child = F.when(is_cat, categorical_child).otherwise(numeric_child)
-            nxt = F.when(feature.isNull(), F.col("_node")).otherwise(F.coalesce(child, F.col("_node")))
-            out = step.select(*[c for c in cols if c != "_node"], nxt.alias("_node"))
+            out = out.join(splits, "_node", "left").select(*cols, step)
         return out
 
-    def _lookup(self, values, kind: str, node_id: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(v).cast(kind) for v in values]), node_id + 1)
+    def node_info(self, spark: SparkSession) -> DataFrame:
+        """Per node: path, leaf flag, prediction, leaf score (n_pos / n), split
+        feature and whether it has a missing-value child. Bounded by the tree size."""
+        kids = self.children()
+        rows = [
+            (
+                n.node_id,
+                n.path,
+                n.split_feature is None,
+                self.prediction_of(n),
+                n.n_pos / n.n if n.n else None,
+                n.split_feature,
+                any(c.bucket == -1 for c in kids.get(n.path, [])),
+            )
+            for n in self.node_list
+        ]
+        schema = "_node int, path string, _leaf boolean, _prediction int, _score double, _split string, _has_missing boolean"
+        return spark.createDataFrame(rows, schema)
 
     def transform(self, df: DataFrame, unmatched: str = "null") -> DataFrame:
         """Append path, prediction, score and matched.
@@ -281,49 +318,30 @@ class TreeModel:
         (n_pos / n). A walk stuck at an inner node gets NULL prediction and
         score, or with ``unmatched='majority'`` that node's prediction and score.
         """
-        nodes = self.node_list
-        is_leaf = [n.split_feature is None for n in nodes]
-        paths = [n.path for n in nodes]
-        preds = [self.prediction_of(n) for n in nodes]
-        scores = [n.n_pos / n.n if n.n else None for n in nodes]
-        out = self.route_frame(df)
-        leaf = self._lookup(is_leaf, "boolean", F.col("_node"))
-        pred = self._lookup(preds, "int", F.col("_node"))
-        score = self._lookup(scores, "double", F.col("_node"))
+        spark = df.sparkSession
+        routed = self.route_frame(df).join(F.broadcast(self.node_info(spark)), "_node")
+        leaf = F.col("_leaf")
+        pred, score = F.col("_prediction"), F.col("_score")
         if unmatched != "majority":
-            pred = F.when(leaf, pred)
-            score = F.when(leaf, score)
-        return out.withColumns(
-            {
-                "path": self._lookup(paths, "string", F.col("_node")),
-                "prediction": pred,
-                "score": score,
-                "matched": leaf,
-            }
-        ).drop("_node")
+            pred, score = F.when(leaf, pred), F.when(leaf, score)
+        return routed.select(
+            *df.columns, "path", pred.alias("prediction"), score.alias("score"), leaf.alias("matched")
+        )
 
     def walks(self, df: DataFrame) -> DataFrame:
         """``df`` with path and is_leaf of the node where each walk stops, and
         the cause: 'scored' (a leaf), 'unseen_category', 'missing_branch' (a
         missing value with no bucket -1 child) or 'range_gap'."""
-        nodes = self.node_list
-        kids = self.children()
-        out = self.route_frame(df)
-        node_id = F.col("_node")
-        leaf = self._lookup([n.split_feature is None for n in nodes], "boolean", node_id)
-        split_feature = self._lookup([n.split_feature for n in nodes], "string", node_id)
-        has_missing = self._lookup(
-            [any(c.bucket == -1 for c in kids.get(n.path, [])) for n in nodes], "boolean", node_id
-        )
-        num = _feature_value(split_feature, self.spec, numeric=True)
+        spark = df.sparkSession
+        routed = self.route_frame(df).join(F.broadcast(self.node_info(spark)), "_node")
+        num = _feature_value(F.col("_split"), self.spec, numeric=True)
         cause = (
-            F.when(leaf, F.lit("scored"))
-            .when(split_feature.isin(list(self.spec.categorical)), F.lit("unseen_category"))
-            .when(num.isNull() & ~has_missing, F.lit("missing_branch"))
+            F.when(F.col("_leaf"), F.lit("scored"))
+            .when(F.col("_split").isin(list(self.spec.categorical)), F.lit("unseen_category"))
+            .when(num.isNull() & ~F.col("_has_missing"), F.lit("missing_branch"))
             .otherwise(F.lit("range_gap"))
         )
-        path = self._lookup([n.path for n in nodes], "string", node_id)
-        return out.withColumns({"path": path, "is_leaf": leaf, "cause": cause}).drop("_node")
+        return routed.select(*df.columns, "path", F.col("_leaf").alias("is_leaf"), cause.alias("cause"))
 
 
 # ---------------------------------------------------------------------------
@@ -427,12 +445,12 @@ def fit_tree(
         if not open_nodes:
             break
         started = time.time()
-        decisions = _best_splits(spark, level_rows, open_nodes, spec, params, bit)
+        decisions = _best_splits(spark, level_rows, open_nodes, spec, params, bit, params.max_nodes - len(nodes))
         accepted = _apply_node_cap(open_nodes, decisions, len(nodes), params.max_nodes)
         decided = time.time()
         if not accepted:
             break
-        children = _collect_children(decisions["stats"], accepted, label)
+        children = {n.node_id: [c.asDict() for c in decisions[n.node_id]["children"]] for n in accepted}
         collected = time.time()
         next_id = max(nodes) + 1
         child_rows = []
@@ -486,7 +504,9 @@ def fit_tree(
     return TreeModel(list(nodes.values()), spec)
 
 
-def _best_splits(spark, level_rows, open_nodes, spec, params, bit) -> dict:
+def _best_splits(spark, level_rows, open_nodes, spec, params, bit, room: int) -> dict:
+    """Best split of every open node, with the children of every split that
+    could still fit under the node cap (at most ``room`` children each)."""
     label = spec.label
     open_df = spark.createDataFrame(
         [(n.node_id, sum(bit[f] for f in n.used)) for n in open_nodes], "_node int, _used int"
@@ -497,16 +517,27 @@ def _best_splits(spark, level_rows, open_nodes, spec, params, bit) -> dict:
     long = long.where((F.col("_used").bitwiseAND(feature_bit)) == 0).drop("_used")
     largest = max(n.n for n in open_nodes)
     blocks = int(min(MAX_BLOCKS, max(1, -(-largest // VALUES_PER_BLOCK))))
-    binned = bin_long(long, ["_node"], spec, label, params.buckets, params.relative_error, blocks)
-    gain_df = gains(binned.stats, ["_node"], label)
-    best = rank_features(gain_df, ["_node"], spec).where(F.col("rank") == 1)
-    best = best.join(binned.cuts, ["_node", "feature"], "left")
-    collected = {r["_node"]: r for r in best.select("_node", "feature", "gain", "groups", "cuts").collect()}
-    return {"best": collected, "stats": binned.stats}
+    binned = bin_long(long, ["_node"], spec, label, params.buckets, params.relative_error, blocks, "persist")
+    try:
+        binned.cache_small(["_node"])
+        gain_df = gains(binned.stats, ["_node"], label)
+        best = rank_features(gain_df, ["_node"], spec).where(F.col("rank") == 1).select("_node", "feature", "gain", "groups")
+        fitting = best.where(F.col("groups") <= room).select("_node", "feature")
+        kids = branch_totals(binned.stats, ["_node"], label).join(fitting, ["_node", "feature"], "left_semi")
+        kid_lists = kids.groupBy("_node", "feature").agg(
+            F.collect_list(F.struct("cat", "bucket", "n", "n_pos", "lo", "hi")).alias("children")
+        )
+        decided = (
+            best.join(binned.cuts, ["_node", "feature"], "left")
+            .join(kid_lists, ["_node", "feature"], "left")
+            .collect()
+        )
+    finally:
+        binned.release()
+    return {r["_node"]: r for r in decided}
 
 
-def _apply_node_cap(open_nodes, decisions, node_count, max_nodes) -> list[Node]:
-    best = decisions["best"]
+def _apply_node_cap(open_nodes, best, node_count, max_nodes) -> list[Node]:
     accepted = []
     total = node_count
     stopped = False
@@ -527,16 +558,6 @@ def _apply_node_cap(open_nodes, decisions, node_count, max_nodes) -> list[Node]:
     return accepted
 
 
-def _collect_children(stats: DataFrame, accepted: list[Node], label: str) -> dict[int, list]:
-    spark = stats.sparkSession
-    chosen = spark.createDataFrame([(n.node_id, n.split_feature) for n in accepted], "_node int, feature string")
-    kids = branch_totals(stats.join(F.broadcast(chosen), ["_node", "feature"]), ["_node"], label)
-    out: dict[int, list] = {}
-    for r in kids.collect():
-        out.setdefault(r["_node"], []).append(r.asDict())
-    return out
-
-
 def _route_rows(spark, level_rows, accepted, child_rows, spec, params) -> DataFrame:
     splits = spark.createDataFrame(
         [(n.node_id, n.split_feature, [float(c) for c in n.cuts]) for n in accepted],
