@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests import reference_tree
 from tests.conftest import assert_same
 from txnrisk.functions.hashing import in_train_side
-from txnrisk.operators.tree import TreeModel, TreeParams, fit_tree
+from txnrisk.operators.tree import TreeModel, TreeParams, fit_tree, fit_trees
 from txnrisk.plans import trees
 from txnrisk.schema import KEY, TRANSFER_FEATURES, TRANSFER_SPEC, TREE_NODE_COLUMNS, FeatureSpec
 
@@ -191,3 +191,25 @@ def test_stored_model_round_trip(spark, sf_small, tmp_path):
     a = model.transform(rows).select(KEY, "path", "prediction").toPandas()
     b = again.transform(rows).select(KEY, "path", "prediction").toPandas()
     assert_same(a, b)
+
+
+def test_trees_trained_together_equal_trees_trained_alone(spark, sf_small, tmp_path):
+    rows = trees.labelled_transactions(spark, sf_small)
+    runs = [
+        (rows.where(in_train_side(13241, KEY, 0.8)), TreeParams(10, 12, 400)),
+        (rows.where(in_train_side(7, KEY, 0.6)), TreeParams(5, 3, 30)),
+        (rows.where(in_train_side(13241, KEY, 0.9)), TreeParams(2, 2, 400)),
+    ]
+    together = fit_trees(runs, TRANSFER_SPEC, str(tmp_path / "together"))
+    for i, (train, params) in enumerate(runs):
+        alone = fit_tree(train, TRANSFER_SPEC, params, str(tmp_path / f"alone{i}"))
+        assert_same(nodes_pdf(spark, together[i]), nodes_pdf(spark, alone))
+
+
+def test_approximate_cuts_respect_limits(spark, sf_small, tmp_path):
+    train = _train_rows(spark, sf_small)
+    model = fit_tree(train, TRANSFER_SPEC, TreeParams(10, 4, 60, 0.01), str(tmp_path / "approx"))
+    nodes = nodes_pdf(spark, model)
+    assert len(nodes) <= 60 and nodes.depth.max() <= 4
+    by_parent = nodes.dropna(subset=["parent_path"]).groupby("parent_path").n.sum()
+    assert (nodes.set_index("path").loc[by_parent.index].n == by_parent).all()

@@ -27,23 +27,25 @@ def exact_cuts(
     group_cols: list[str],
     value_col: str,
     weight_col: str,
-    buckets: int,
+    buckets: int | str,
     blocks: int | None = DEFAULT_BLOCKS,
 ) -> DataFrame:
     """Exact cuts per group from (group, value, weight) rows with non-NULL values.
 
     A value may appear on several rows (for example once per label); its
-    weight is the sum over them. Returns (group..., cuts array<double>) for
-    every group that has values.
+    weight is the sum over them. ``buckets`` is a number, or the name of a
+    column that holds each group's bucket count. Returns (group..., cuts
+    array<double>) for every group that has values.
     """
-    b = int(buckets)
-    if b < 2:
+    if isinstance(buckets, int) and buckets < 2:
         return values.groupBy(*group_cols).agg(F.array().cast("array<double>").alias("cuts"))
+    b = F.col(buckets) if isinstance(buckets, str) else F.lit(int(buckets))
+    b_sql = f"`{buckets}`" if isinstance(buckets, str) else str(int(buckets))
     rt = running_totals(values, group_cols, value_col, [weight_col], blocks)
     cum, w, n = F.col(f"cum_{weight_col}"), F.col(f"at_{weight_col}"), F.col(f"total_{weight_col}")
     first_k = F.floor((cum - w) * b / n).cast("long") + 1
     # integer division keeps c*B >= k*n exact
-    last_k = F.least(F.expr(f"(cum_{weight_col} * {b}) div total_{weight_col}"), F.lit(b - 1))
+    last_k = F.least(F.expr(f"(cum_{weight_col} * {b_sql}) div total_{weight_col}"), b - 1)
     # every k in 1..B-1 is owned by exactly one distinct value, so each group
     # with values gets at least one cut
     owners = rt.where(first_k <= last_k)

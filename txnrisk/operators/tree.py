@@ -33,12 +33,13 @@ import logging
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators.binning import bucket_of
-from txnrisk.operators.gain import bin_long, branch_totals, feature_ordinal, gains, long_features, rank_features
+from txnrisk.operators.binning import approx_cuts, bucket_of, exact_cuts
+from txnrisk.operators.gain import Binned, branch_totals, feature_ordinal, gains, long_features, rank_features
 from txnrisk.operators.prefix import MAX_BLOCKS, VALUES_PER_BLOCK
 from txnrisk.operators.prefix import count_at_most as count_at_most_expr
 from txnrisk.schema import TREE_NODE_COLUMNS, TREE_NODE_DDL, FeatureSpec
@@ -78,6 +79,7 @@ class Node:
     gain: float | None = None
     stop_reason: str | None = None
     cuts: list = field(default_factory=list)
+    tree: int = 0
 
     @property
     def prediction(self) -> int:
@@ -348,17 +350,27 @@ class TreeModel:
 # Training
 
 
-def _check_labels(rows: DataFrame, label: str) -> tuple[int, int]:
-    stats = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col(label) == 1).alias("n_pos"),
-        F.count_if(~F.col(label).isin(0, 1)).alias("bad"),
-    ).first()
-    if stats["bad"]:
-        raise ValueError(f"tree labels must be 0 or 1; {stats['bad']} rows have other values")
-    if stats["n"] == 0:
-        raise ValueError("cannot fit a tree on an empty training set")
-    return int(stats["n"]), int(stats["n_pos"])
+def _check_labels(rows: DataFrame, label: str, runs: int) -> list[tuple[int, int]]:
+    """(n, n_pos) per training set; rejects labels other than 0/1 and empty sets."""
+    stats = {
+        r["_tree"]: r
+        for r in rows.groupBy("_tree")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col(label) == 1).alias("n_pos"),
+            F.count_if(~F.col(label).isin(0, 1)).alias("bad"),
+        )
+        .collect()
+    }
+    out = []
+    for t in range(runs):
+        r = stats.get(t)
+        if r is None or r["n"] == 0:
+            raise ValueError("cannot fit a tree on an empty training set")
+        if r["bad"]:
+            raise ValueError(f"tree labels must be 0 or 1; {r['bad']} rows have other values")
+        out.append((int(r["n"]), int(r["n_pos"])))
+    return out
 
 
 def _save_level(spark: SparkSession, work_path: str, level: int, nodes: dict[int, Node], frontier: list[int]) -> None:
@@ -414,11 +426,23 @@ def fit_tree(
     the same folder resumes after the last finished level. It defaults to a
     new folder under the session's checkpoint folder.
     """
-    spark = rows.sparkSession
+    return fit_trees([(rows, params)], spec, work_path)[0]
+
+
+def fit_trees(runs: list[tuple[DataFrame, TreeParams]], spec: FeatureSpec, work_path: str | None = None) -> list[TreeModel]:
+    """Train one tree per (rows, params) pair, all in the same level-wise pass.
+
+    The trees share every Spark job: a level aggregates the open nodes of all
+    trees at once, so a sweep over settings costs about as many jobs as one
+    tree. Each tree keeps its own rows, bucket count, cut accuracy, depth
+    limit and node cap; the result equals fitting each tree alone.
+    """
+    spark = runs[0][0].sparkSession
     label = spec.label
     work_path = work_path or run_dir(spark, "tree")
     features = list(spec.features)
     bit = {f: 1 << i for i, f in enumerate(features)}
+    params = [p for _, p in runs]
 
     resumed = _load_latest(spark, work_path)
     if resumed:
@@ -426,18 +450,24 @@ def fit_tree(
         level_rows = spark.read.parquet(rows_path)
         level += 1
     else:
-        base = rows.select(*features, F.col(label).cast("int").alias(label))
-        n, n_pos = _check_labels(base, label)
-        nodes = {0: Node(0, "/", None, 0, n, n_pos)}
-        frontier = [0]
-        level_rows = base.withColumn("_node", F.lit(0))
+        parts = [
+            r.select(*features, F.col(label).cast("int").alias(label)).withColumn("_tree", F.lit(t))
+            for t, (r, _) in enumerate(runs)
+        ]
+        base = parts[0]
+        for part in parts[1:]:
+            base = base.unionByName(part)
+        roots = _check_labels(base, label, len(runs))
+        nodes = {t: Node(t, "/", None, 0, n, n_pos, tree=t) for t, (n, n_pos) in enumerate(roots)}
+        frontier = list(nodes)
+        level_rows = base.withColumnRenamed("_tree", "_node")
         level = 0
 
     while frontier:
         open_nodes = []
         for nid in frontier:
             node = nodes[nid]
-            reason = _stop_reason(node, params, spec)
+            reason = _stop_reason(node, params[node.tree], spec)
             if reason:
                 node.stop_reason = reason
             else:
@@ -445,20 +475,24 @@ def fit_tree(
         if not open_nodes:
             break
         started = time.time()
-        decisions = _best_splits(spark, level_rows, open_nodes, spec, params, bit, params.max_nodes - len(nodes))
-        accepted = _apply_node_cap(open_nodes, decisions, len(nodes), params.max_nodes)
+        counts = {t: sum(1 for n in nodes.values() if n.tree == t) for t in range(len(runs))}
+        rooms = {t: params[t].max_nodes - counts[t] for t in counts}
+        decisions = _best_splits(spark, level_rows, open_nodes, spec, params, bit, rooms)
+        accepted = []
+        for t in range(len(runs)):
+            mine = [n for n in open_nodes if n.tree == t]
+            if mine:
+                accepted += _apply_node_cap(mine, decisions, counts[t], params[t].max_nodes)
         decided = time.time()
         if not accepted:
             break
-        children = {n.node_id: [c.asDict() for c in decisions[n.node_id]["children"]] for n in accepted}
-        collected = time.time()
         next_id = max(nodes) + 1
         child_rows = []
         new_frontier = []
-        for parent in sorted(accepted, key=lambda x: x.path):
+        for parent in sorted(accepted, key=lambda x: (x.tree, x.path)):
             feature = parent.split_feature
             kids = sorted(
-                children.get(parent.node_id, []),
+                (c.asDict() for c in decisions[parent.node_id]["children"]),
                 key=lambda c: (c["bucket"] is None, c["bucket"] if c["bucket"] is not None else 0,
                                c["cat"] is not None, c["cat"] or ""),
             )
@@ -480,55 +514,100 @@ def fit_tree(
                     lo=None if categorical or missing else c["lo"],
                     hi=None if categorical or missing else c["hi"],
                     used=tuple(parent.used) + (feature,),
+                    tree=parent.tree,
                 )
                 nodes[next_id] = child
                 child_rows.append((parent.node_id, category, bucket, next_id))
                 new_frontier.append(next_id)
                 next_id += 1
-        level_rows = _route_rows(spark, level_rows, accepted, child_rows, spec, params)
+        max_buckets = max(p.buckets for p in params)
+        level_rows = _route_rows(spark, level_rows, accepted, child_rows, spec, max_buckets)
         rows_path = f"{work_path}/rows-{level:03d}"
         level_rows.write.mode("overwrite").parquet(rows_path)
         level_rows = spark.read.parquet(rows_path)
         frontier = new_frontier
         _save_level(spark, work_path, level, nodes, frontier)
         log.debug(
-            "level %d: %d open, %d split; decide %.2fs, children %.2fs, route %.2fs",
-            level, len(open_nodes), len(accepted), decided - started, collected - decided, time.time() - collected,
+            "level %d: %d open, %d split; decide %.2fs, route %.2fs",
+            level, len(open_nodes), len(accepted), decided - started, time.time() - decided,
         )
         level += 1
 
     for nid in frontier:
         node = nodes[nid]
         if node.stop_reason is None and node.split_feature is None:
-            node.stop_reason = _stop_reason(node, params, spec) or "max_nodes"
-    return TreeModel(list(nodes.values()), spec)
+            node.stop_reason = _stop_reason(node, params[node.tree], spec) or "max_nodes"
+    return [TreeModel([n for n in nodes.values() if n.tree == t], spec) for t in range(len(runs))]
 
 
-def _best_splits(spark, level_rows, open_nodes, spec, params, bit, room: int) -> dict:
+def _level_binning(long: DataFrame, open_nodes, params, spec, label) -> Binned:
+    """Branch label counts and cuts per (node, feature) for the open nodes of all trees.
+
+    Each row carries its node's bucket count in ``_buckets``. Exact cuts come
+    from the per-value counts; nodes of trees with approximate cuts get them
+    from the percentile sketch, one aggregation per (buckets, error) setting.
+    """
+    g = ["_node", "_buckets"]
+    counted = long.groupBy(*g, "feature", "num", "cat", label).agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+    largest = max(n.n for n in open_nodes)
+    blocks = int(min(MAX_BLOCKS, max(1, -(-largest // VALUES_PER_BLOCK))))
+    exact_ids = [n.node_id for n in open_nodes if not params[n.tree].relative_error]
+    cut_parts = []
+    if exact_ids:
+        numeric = counted.where(F.col("num").isNotNull())
+        if len(exact_ids) < len(open_nodes):
+            numeric = numeric.where(F.col("_node").isin(exact_ids))
+        cut_parts.append(exact_cuts(numeric.select(*g, "feature", "num", "n"), [*g, "feature"], "num", "n", "_buckets", blocks))
+    settings = sorted({(params[n.tree].buckets, params[n.tree].relative_error) for n in open_nodes if params[n.tree].relative_error})
+    for buckets, error in settings:
+        ids = [n.node_id for n in open_nodes if (params[n.tree].buckets, params[n.tree].relative_error) == (buckets, error)]
+        rows = long.where(F.col("num").isNotNull() & F.col("_node").isin(ids))
+        cut_parts.append(approx_cuts(rows, [*g, "feature"], "num", buckets, error))
+    cuts = cut_parts[0]
+    for part in cut_parts[1:]:
+        cuts = cuts.unionByName(part)
+    max_buckets = max(p.buckets for p in params)
+    is_cat = F.col("feature").isin(list(spec.categorical)) if spec.categorical else F.lit(False)
+    bucket = F.when(is_cat, F.lit(None).cast("int")).otherwise(bucket_of(F.col("cuts"), F.col("num"), max_buckets))
+    stats = (
+        counted.join(cuts, [*g, "feature"], "left")
+        .withColumn("bucket", bucket)
+        .groupBy(*g, "feature", "cat", "bucket", label)
+        .agg(F.sum("n").alias("n"), F.min("num").alias("lo"), F.max("num").alias("hi"))
+    )
+    return Binned(stats, cuts, counted)
+
+
+def _best_splits(spark, level_rows, open_nodes, spec, params, bit, rooms: dict) -> dict:
     """Best split of every open node, with the children of every split that
-    could still fit under the node cap (at most ``room`` children each)."""
+    could still fit under its tree's node cap."""
     label = spec.label
     open_df = spark.createDataFrame(
-        [(n.node_id, sum(bit[f] for f in n.used)) for n in open_nodes], "_node int, _used int"
+        [
+            (n.node_id, sum(bit[f] for f in n.used), params[n.tree].buckets, max(0, rooms[n.tree]))
+            for n in open_nodes
+        ],
+        "_node int, _used int, _buckets int, _room int",
     )
-    rows = level_rows.join(F.broadcast(open_df), "_node")
-    long = long_features(rows, spec, ["_node", "_used", label])
+    rows = level_rows.join(F.broadcast(open_df.drop("_room")), "_node")
+    long = long_features(rows, spec, ["_node", "_used", "_buckets", label])
     feature_bit = F.element_at(F.array(*[F.lit(bit[f]) for f in spec.features]), feature_ordinal(spec))
     long = long.where((F.col("_used").bitwiseAND(feature_bit)) == 0).drop("_used")
-    largest = max(n.n for n in open_nodes)
-    blocks = int(min(MAX_BLOCKS, max(1, -(-largest // VALUES_PER_BLOCK))))
-    binned = bin_long(long, ["_node"], spec, label, params.buckets, params.relative_error, blocks, "persist")
+    binned = _level_binning(long, open_nodes, params, spec, label)
     try:
         binned.cache_small(["_node"])
-        gain_df = gains(binned.stats, ["_node"], label)
+        stats = binned.stats.drop("_buckets")
+        gain_df = gains(stats, ["_node"], label)
         best = rank_features(gain_df, ["_node"], spec).where(F.col("rank") == 1).select("_node", "feature", "gain", "groups")
-        fitting = best.where(F.col("groups") <= room).select("_node", "feature")
-        kids = branch_totals(binned.stats, ["_node"], label).join(fitting, ["_node", "feature"], "left_semi")
+        rooms_df = F.broadcast(open_df.select("_node", "_room"))
+        fitting = best.join(rooms_df, "_node").where(F.col("groups") <= F.col("_room")).select("_node", "feature")
+        kids = branch_totals(stats, ["_node"], label).join(fitting, ["_node", "feature"], "left_semi")
         kid_lists = kids.groupBy("_node", "feature").agg(
             F.collect_list(F.struct("cat", "bucket", "n", "n_pos", "lo", "hi")).alias("children")
         )
         decided = (
-            best.join(binned.cuts, ["_node", "feature"], "left")
+            best.join(binned.cuts.drop("_buckets"), ["_node", "feature"], "left")
             .join(kid_lists, ["_node", "feature"], "left")
             .collect()
         )
@@ -558,7 +637,7 @@ def _apply_node_cap(open_nodes, best, node_count, max_nodes) -> list[Node]:
     return accepted
 
 
-def _route_rows(spark, level_rows, accepted, child_rows, spec, params) -> DataFrame:
+def _route_rows(spark, level_rows, accepted, child_rows, spec, max_buckets) -> DataFrame:
     splits = spark.createDataFrame(
         [(n.node_id, n.split_feature, [float(c) for c in n.cuts]) for n in accepted],
         "_node int, _feature string, _cuts array<double>",
@@ -571,7 +650,7 @@ def _route_rows(spark, level_rows, accepted, child_rows, spec, params) -> DataFr
     keyed = at_split.withColumns(
         {
             "_cat": F.when(is_cat, cat),
-            "_bucket": F.when(~is_cat, bucket_of(F.col("_cuts"), num, params.buckets)),
+            "_bucket": F.when(~is_cat, bucket_of(F.col("_cuts"), num, max_buckets)),
         }
     )
     cond = (

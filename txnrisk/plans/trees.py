@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.hashing import in_train_side
 from txnrisk.operators.evaluation import binary_auc, confusion_cells, with_rates
 from txnrisk.operators.gain import bin_features, branch_totals
-from txnrisk.operators.tree import TreeModel, TreeParams, fit_tree
+from txnrisk.operators.tree import TreeModel, TreeParams, fit_tree, fit_trees
 from txnrisk.schema import KEY, LABEL, TRANSFER_FEATURES, TRANSFER_SPEC, TREE_NODE_COLUMNS
 from txnrisk.session import run_dir
 from txnrisk.sources.tables import labelled, model_table, read_table
@@ -228,11 +228,14 @@ def evaluate_holdout_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_ratio_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out metrics of the tree at train shares 0.6, 0.7, 0.8 and 0.9."""
+    """Held-out metrics of the tree at train shares 0.6, 0.7, 0.8 and 0.9.
+
+    The four trees are trained together in one level-wise pass.
+    """
     rows = labelled_transactions(spark, data_dir)
+    models = fit_trees([(train_side(rows, TRAIN_SALT, share), MAIN_PARAMS) for share in SWEEP_RATIOS], TRANSFER_SPEC)
     results = []
-    for share in SWEEP_RATIOS:
-        model = fit_tree(train_side(rows, TRAIN_SALT, share), TRANSFER_SPEC, MAIN_PARAMS)
+    for share, model in zip(SWEEP_RATIOS, models):
         scored = model.transform(test_side(rows, TRAIN_SALT, share))
         results.append(holdout_metrics(scored).select(F.lit(share).alias("train_share"), *HOLDOUT_COLUMNS))
     out = results[0]
@@ -242,15 +245,18 @@ def split_ratio_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hyperparameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One tree per sweep setting; size and shape of each, node tables written per config."""
+    """One tree per sweep setting, all trained in one level-wise pass; size and
+    shape of each, with each node table written per config."""
     configs = read_table(spark, data_dir, "sweep_configs").orderBy("config_id").collect()
     rows = labelled_transactions(spark, data_dir)
-    out_dir = run_dir(spark, "sweep")
-    shapes = []
+    runs = []
     for c in configs:
         params = TreeParams(int(c["buckets"]), int(c["max_depth"]), int(c["max_nodes"]), float(c["relative_error"]))
-        train = train_side(rows, int(c["split_salt"]), float(c["train_share"]))
-        model = fit_tree(train, TRANSFER_SPEC, params)
+        runs.append((train_side(rows, int(c["split_salt"]), float(c["train_share"])), params))
+    models = fit_trees(runs, TRANSFER_SPEC)
+    out_dir = run_dir(spark, "sweep")
+    shapes = []
+    for c, model in zip(configs, models):
         nodes = write_tree(spark, model, f"{out_dir}/config_id={int(c['config_id'])}")
         root_n = next(n.n for n in model.node_list if n.parent_path is None)
         shape = _shape(nodes, []).select(
