@@ -50,6 +50,10 @@ def long_features(df: DataFrame, spec: FeatureSpec, keep_cols: list[str]) -> Dat
     return df.select(*keep_cols, F.inline(F.array(*entries)))
 
 
+# Branch-count tables up to this many rows are processed in a single partition.
+SINGLE_PARTITION_ROWS = 1_000_000
+
+
 @dataclass
 class Binned:
     """Per-branch label counts and the cuts that define numeric branches.
@@ -68,16 +72,23 @@ class Binned:
             if df is not None and df.storageLevel.useMemory:
                 df.unpersist()
 
-    def cache_small(self, group_cols: list[str]) -> "Binned":
-        """Cache the cuts and branch counts, which are small (groups x features x
-        branches), so the gain and child queries that follow read them once.
+    def cache_small(self, single_partition_rows: int = SINGLE_PARTITION_ROWS) -> "Binned":
+        """Cache the cuts and branch counts so the gain and child queries that
+        follow read them once.
 
-        The branch counts are hash-partitioned by (group, feature), so the
-        per-feature aggregations and joins that follow need no further shuffle.
+        When the branch counts hold at most ``single_partition_rows`` rows they
+        are kept in one partition, so every later aggregation, window and join
+        on them runs without a shuffle. Larger tables (many categories) keep
+        the spread of their grouping keys.
         """
         self.cuts = self.cuts.persist(StorageLevel.MEMORY_AND_DISK)
-        self.stats = self.stats.repartition(*group_cols, "feature").persist(StorageLevel.MEMORY_AND_DISK)
-        self.stats.count()
+        spread = self.stats.persist(StorageLevel.MEMORY_AND_DISK)
+        if spread.count() <= single_partition_rows:
+            self.stats = spread.coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
+            self.stats.count()
+            spread.unpersist()
+        else:
+            self.stats = spread
         return self
 
 

@@ -596,7 +596,9 @@ def _best_splits(spark, level_rows, open_nodes, spec, params, bit, rooms: dict)
     long = long.where((F.col("_used").bitwiseAND(feature_bit)) == 0).drop("_used")
     binned = _level_binning(long, open_nodes, params, spec, label)
     try:
-        binned.cache_small(["_node"])
+        started = time.time()
+        binned.cache_small()
+        cached = time.time()
         stats = binned.stats.drop("_buckets")
         gain_df = gains(stats, ["_node"], label)
         best = rank_features(gain_df, ["_node"], spec).where(F.col("rank") == 1).select("_node", "feature", "gain", "groups")
@@ -611,6 +613,7 @@ def _best_splits(spark, level_rows, open_nodes, spec, params, bit, rooms: dict)
             .join(kid_lists, ["_node", "feature"], "left")
             .collect()
         )
+        log.debug("branch counts %.2fs, decisions %.2fs", cached - started, time.time() - cached)
     finally:
         binned.release()
     return {r["_node"]: r for r in decided}
