@@ -49,7 +49,8 @@ def duck(folder: str):
 
 
 def normalize(df: pd.DataFrame, digits: int = 9) -> pd.DataFrame:
-    """Sort rows and round floats so two engines' results compare exactly."""
+    """Comparable values (UTC timestamps, arrays as rounded tuples), rows in a
+    stable order that small float differences cannot change."""
     df = df.copy()
     for c in df.columns:
         col = df[c]
@@ -61,15 +62,23 @@ def normalize(df: pd.DataFrame, digits: int = 9) -> pd.DataFrame:
             df[c] = df[c].map(
                 lambda x: tuple(np.round(np.asarray(x, dtype=float), digits)) if isinstance(x, (list, np.ndarray)) else x
             )
-        elif df[c].dtype.kind == "f":
-            df[c] = df[c].round(digits)
-    return df.sort_values(list(df.columns), na_position="first").reset_index(drop=True)
+    keys = pd.DataFrame(
+        {c: (df[c].round(4) if df[c].dtype.kind == "f" else df[c]) for c in df.columns}
+    )
+    order = keys.sort_values(list(keys.columns), na_position="first").index
+    return df.loc[order].reset_index(drop=True)
 
 
 def assert_same(left: pd.DataFrame, right: pd.DataFrame, digits: int = 9) -> None:
+    """Same rows; floats equal to a relative or absolute error of 10^-digits."""
     a, b = normalize(left, digits), normalize(right[list(left.columns)], digits)
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
+    tol = 10.0 ** -digits
     for c in a.columns:
         x, y = a[c], b[c]
-        same = (x == y) | (x.isna() & y.isna())
+        if x.dtype.kind == "f" or y.dtype.kind == "f":
+            xf, yf = x.astype(float).to_numpy(), y.astype(float).to_numpy()
+            same = np.isclose(xf, yf, rtol=tol, atol=tol, equal_nan=True)
+        else:
+            same = ((x == y) | (x.isna() & y.isna())).to_numpy()
         assert same.all(), f"column {c} differs:\n{a[~same].head()}\n{b[~same].head()}"

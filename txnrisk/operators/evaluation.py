@@ -94,7 +94,12 @@ def _score_class_counts(scored: DataFrame, group_cols: list[str], score: str, la
 def roc_auc(scored: DataFrame, group_cols: list[str], score: str = "score", label: str = "label", positive=1, blocks=None) -> DataFrame:
     """Exact AUC per group: share of (positive, negative) pairs ranked correctly, ties half."""
     counts = _score_class_counts(scored, group_cols, score, label, positive)
-    rt = running_totals(counts, group_cols, "_s", ["pos", "neg"], blocks)
+    return auc_from_counts(counts, group_cols, "_s", blocks)
+
+
+def auc_from_counts(counts: DataFrame, group_cols: list[str], score: str, blocks=None) -> DataFrame:
+    """Exact AUC per group from (group, score, pos, neg) class counts per distinct score."""
+    rt = running_totals(counts, group_cols, score, ["pos", "neg"], blocks)
     below = F.col("cum_neg") - F.col("neg")
     return rt.groupBy(*group_cols).agg(
         F.try_divide(

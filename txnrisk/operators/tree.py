@@ -284,13 +284,27 @@ class TreeModel:
         size the tree bounds; the walk stays in one scan stage.
         """
         spark = df.sparkSession
-        splits = F.broadcast(self.split_table(spark))
+        table = self.split_table(spark)
+        splits = F.broadcast(table)
         root = next(n for n in self.node_list if n.parent_path is None)
-        out = df.withColumn("_node", F.lit(root.node_id))
-        cols = [c for c in out.columns if c != "_node"]
+        cols = list(df.columns)
         max_ranges = max([len(k) for k in self.children().values()] + [1])
         step = F.expr(_step_sql(self.spec, max_ranges)).alias("_node")
-        for _ in range(self.depth()):
+        first = table.where(F.col("_node") == root.node_id).collect()
+        if not first:
+            return df.withColumn("_node", F.lit(root.node_id))
+        # every row starts at the root, so its split row is attached as literals
+        root_split = {name: F.lit(value) for name, value in first[0].asDict().items()}
+        root_split["_cat_children"] = F.create_map(
+            *[x for k, v in (first[0]["_cat_children"] or {}).items() for x in (F.lit(k), F.lit(v))]
+        ).cast("map<string,int>")
+        for name in ("_los", "_his"):
+            root_split[name] = F.array(*[F.lit(float(v)) for v in first[0][name]]).cast("array<double>")
+        root_split["_range_children"] = F.array(*[F.lit(int(v)) for v in first[0]["_range_children"]]).cast("array<int>")
+        for name, kind in (("_null_child", "int"), ("_missing_child", "int"), ("_node", "int"), ("_feature", "string")):
+            root_split[name] = F.lit(first[0][name]).cast(kind)
+        out = df.withColumns(root_split).select(*cols, step)
+        for _ in range(self.depth() - 1):
             out = out.join(splits, "_node", "left").select(*cols, step)
         return out
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.baselines import fit_predict_forest, fit_predict_tree
-from txnrisk.operators.evaluation import binary_auc, confusion_cells, with_rates
+from txnrisk.operators.evaluation import confusion_cells, with_rates
 from txnrisk.operators.materialize import checkpointed
 from txnrisk.operators.splitting import holdout_condition
 from txnrisk.operators.tree import fit_tree
-from txnrisk.plans.trees import MAIN_PARAMS, TRAIN_SALT, train_side, test_side
+from txnrisk.plans.trees import MAIN_PARAMS, TRAIN_SALT, holdout_metrics, train_side, test_side
 from txnrisk.schema import KEY, LABEL, MEASURES, TRANSFER_FEATURES, TRANSFER_SPEC
 from txnrisk.sources.tables import labelled, model_table, read_table
 
@@ -69,13 +69,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(tree.drop("probability").withColumn("model", F.lit("decision_tree")))
         .unionByName(forest.drop("probability").withColumn("model", F.lit("random_forest")))
     )
-    counts = scored.groupBy("model").agg(
-        F.count_if(F.col("prediction").isNotNull()).alias("n_scored"),
-        F.count_if(F.col("prediction").isNull()).alias("n_unscored"),
-    )
-    cells = confusion_cells(scored, ["model"], "prediction", LABEL)
-    out = with_rates(counts.join(cells, "model", "left").fillna(0, ["tp", "fp", "tn", "fn"]))
-    out = out.withColumn("roc_auc", binary_auc(*(F.col(c) for c in ("tp", "fp", "tn", "fn"))))
+    out = holdout_metrics(scored, ["model"])
     return out.select(
         "model", "n_scored", "n_unscored", "tp", "fp", "tn", "fn", "precision", "recall", "f1", "accuracy", "roc_auc"
     )

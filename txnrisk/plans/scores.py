@@ -102,15 +102,35 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells, precision, recall, F1, F-beta, accuracy and exact AUC per model."""
-    scored = labelled_scores(spark, data_dir).withColumn("predict", F.col("predicted").cast("double"))
-    unscored = scored.groupBy("model").agg(F.count_if(F.col("score").isNull()).alias("n_unscored"))
-    present = scored.where(F.col("score").isNotNull())
-    cells = E.with_rates(E.confusion_cells(present, ["model"]))
-    auc = E.roc_auc(present, ["model"], "score", "label")
-    out = unscored.join(cells, "model", "left").join(auc, "model", "left")
-    zero = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("tp", "fp", "tn", "fn")}
-    return out.withColumns(zero).select(
+    """Cells, precision, recall, F1, F-beta, accuracy and exact AUC per model.
+
+    Score rows are first reduced to counts per (model, score, prediction,
+    label); every metric is derived from that one table, so the scores are
+    read, deduplicated and joined to the labels once.
+    """
+    scored = labelled_scores(spark, data_dir)
+    counts = scored.groupBy("model", "score", "predicted", "label").agg(F.count(F.lit(1)).alias("c"))
+    present = F.col("score").isNotNull()
+    p, y = F.col("predicted"), F.col("label")
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, F.col("c")).otherwise(0)).cast("long")
+
+    cells = counts.groupBy("model").agg(
+        rows_where(~present).alias("n_unscored"),
+        rows_where(present & (p == 1) & (y == 1)).alias("tp"),
+        rows_where(present & (p == 1) & (y == 0)).alias("fp"),
+        rows_where(present & (p == 0) & (y == 0)).alias("tn"),
+        rows_where(present & (p == 0) & (y == 1)).alias("fn"),
+    )
+    # conditional sums instead of a filter keep both consumers on one shared
+    # aggregation; the NULL-score group carries zero weight
+    per_score = counts.groupBy("model", "score").agg(
+        rows_where(present & (y == 1)).alias("pos"), rows_where(present & (y != 1)).alias("neg")
+    )
+    auc = E.auc_from_counts(per_score, ["model"], "score")
+    out = E.with_rates(cells).join(auc, "model", "left")
+    return out.select(
         "model", "n_unscored", "tp", "fp", "tn", "fn", "precision", "recall", "f1", "f_beta", "accuracy", "roc_auc"
     )
 

@@ -198,20 +198,22 @@ HOLDOUT_COLUMNS = (
 
 
 def holdout_metrics(scored: DataFrame, group_cols=()) -> DataFrame:
-    """Cells and metrics of scored test rows; rows without prediction only count as unscored."""
+    """Cells and metrics of scored test rows in one aggregation; rows without
+    prediction only count as unscored."""
     g = list(group_cols)
-    unscored = scored.groupBy(*g).agg(
-        F.count_if(F.col("prediction").isNull()).alias("n_unscored"),
-        F.count_if(F.col("prediction").isNotNull()).alias("n_scored"),
+    p, y = F.col("prediction"), F.col(LABEL)
+    scored_row = p.isNotNull()
+    counts = scored.groupBy(*g).agg(
+        F.count_if(scored_row).alias("n_scored"),
+        F.count_if(~scored_row).alias("n_unscored"),
+        F.count_if(scored_row & (p == 1) & (y == 1)).alias("tp"),
+        F.count_if(scored_row & (p == 1) & (y != 1)).alias("fp"),
+        F.count_if(scored_row & (p != 1) & (y != 1)).alias("tn"),
+        F.count_if(scored_row & (p != 1) & (y == 1)).alias("fn"),
     )
-    cells = confusion_cells(scored, g, "prediction", LABEL)
-    joined = unscored.join(cells, g, "left") if g else _one_row_join(unscored, cells)
-    tp, fp, tn, fn = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("tp", "fp", "tn", "fn"))
-    joined = joined.withColumns({"tp": tp, "fp": fp, "tn": tn, "fn": fn})
-    out = with_rates(joined)
+    out = with_rates(counts)
     out = out.withColumn("roc_auc", binary_auc(*(F.col(c) for c in ("tp", "fp", "tn", "fn"))))
-    out = out.withColumn("accuracy", F.try_divide(F.col("tp") + F.col("tn"), F.col("n_scored")).cast("double"))
-    return out
+    return out.withColumn("accuracy", F.try_divide(F.col("tp") + F.col("tn"), F.col("n_scored")).cast("double"))
 
 
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:

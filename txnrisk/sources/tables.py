@@ -27,11 +27,16 @@ def nan_to_null(columns) -> dict:
 
 
 def once_per_key(df: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per key. Re-deliveries of a key are identical copies, so any copy will do.
+    """One row per key.
 
-    This is a hash aggregate on the key with map-side partial deduplication.
+    Re-deliveries of a key are identical copies, so removing repeated whole
+    rows leaves each key once. A whole-row distinct over the projected
+    columns is a hash aggregate with map-side partial deduplication and no
+    sort, cheaper than keeping the first row per key.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column")
+    return df.dropDuplicates()
 
 
 def transfers_once(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
