@@ -506,7 +506,7 @@ def fit_trees(runs: list[tuple[DataFrame, TreeParams]], spec: FeatureSpec, work_
         for parent in sorted(accepted, key=lambda x: (x.tree, x.path)):
             feature = parent.split_feature
             kids = sorted(
-                (c.asDict() for c in decisions[parent.node_id]["children"]),
+                decisions[parent.node_id].get("children", []),
                 key=lambda c: (c["bucket"] is None, c["bucket"] if c["bucket"] is not None else 0,
                                c["cat"] is not None, c["cat"] or ""),
             )
@@ -593,18 +593,30 @@ def _level_binning(long: DataFrame, open_nodes, params, spec, label) -> Binned:
     return Binned(stats, cuts, counted)
 
 
+def _literal_map(mapping: dict, value_type: str) -> Column:
+    """A small driver-side lookup (string keys) as a constant map column.
+
+    The JSON literal is folded to a constant by the optimizer, so the lookup
+    costs neither a join nor a broadcast. Callers pass maps bounded by the
+    node cap.
+    """
+    text = json.dumps({str(k): v for k, v in mapping.items()})
+    return F.from_json(F.lit(text), f"map<string,{value_type}>")
+
+
+def _lookup(mapping: Column, node: Column) -> Column:
+    return F.element_at(mapping, node.cast("string"))
+
+
 def _best_splits(spark, level_rows, open_nodes, spec, params, bit, rooms: dict) -> dict:
-    """Best split of every open node, with the children of every split that
-    could still fit under its tree's node cap."""
+    """Best split of every open node, with the cuts and children of every
+    split that could still fit under its tree's node cap."""
     label = spec.label
-    open_df = spark.createDataFrame(
-        [
-            (n.node_id, sum(bit[f] for f in n.used), params[n.tree].buckets, max(0, rooms[n.tree]))
-            for n in open_nodes
-        ],
-        "_node int, _used int, _buckets int, _room int",
-    )
-    rows = level_rows.join(F.broadcast(open_df.drop("_room")), "_node")
+    node = F.col("_node")
+    used = _literal_map({n.node_id: sum(bit[f] for f in n.used) for n in open_nodes}, "int")
+    buckets = _literal_map({n.node_id: params[n.tree].buckets for n in open_nodes}, "int")
+    rows = level_rows.withColumns({"_used": _lookup(used, node), "_buckets": _lookup(buckets, node)})
+    rows = rows.where(F.col("_used").isNotNull())
     long = long_features(rows, spec, ["_node", "_used", "_buckets", label])
     feature_bit = F.element_at(F.array(*[F.lit(bit[f]) for f in spec.features]), feature_ordinal(spec))
     long = long.where((F.col("_used").bitwiseAND(feature_bit)) == 0).drop("_used")
@@ -615,22 +627,26 @@ def _best_splits(spark, level_rows, open_nodes, spec, params, bit, rooms: dict)
         cached = time.time()
         stats = binned.stats.drop("_buckets")
         gain_df = gains(stats, ["_node"], label)
-        best = rank_features(gain_df, ["_node"], spec).where(F.col("rank") == 1).select("_node", "feature", "gain", "groups")
-        rooms_df = F.broadcast(open_df.select("_node", "_room"))
-        fitting = best.join(rooms_df, "_node").where(F.col("groups") <= F.col("_room")).select("_node", "feature")
-        kids = branch_totals(stats, ["_node"], label).join(fitting, ["_node", "feature"], "left_semi")
-        kid_lists = kids.groupBy("_node", "feature").agg(
-            F.collect_list(F.struct("cat", "bucket", "n", "n_pos", "lo", "hi")).alias("children")
-        )
-        decided = (
-            best.join(binned.cuts.drop("_buckets"), ["_node", "feature"], "left")
-            .join(kid_lists, ["_node", "feature"], "left")
+        best_rows = (
+            rank_features(gain_df, ["_node"], spec)
+            .where(F.col("rank") == 1)
+            .select("_node", "feature", "gain", "groups")
             .collect()
         )
+        best = {r["_node"]: r.asDict() for r in best_rows}
+        room = {n.node_id: max(0, rooms[n.tree]) for n in open_nodes}
+        fitting = {k: v["feature"] for k, v in best.items() if v["groups"] <= room[k]}
+        if fitting:
+            chosen = _literal_map(fitting, "string")
+            picked = F.col("feature") == _lookup(chosen, node)
+            for r in branch_totals(stats.where(picked), ["_node"], label).collect():
+                best[r["_node"]].setdefault("children", []).append(r.asDict())
+            for r in binned.cuts.drop("_buckets").where(picked).collect():
+                best[r["_node"]]["cuts"] = list(r["cuts"] or [])
         log.debug("branch counts %.2fs, decisions %.2fs", cached - started, time.time() - cached)
     finally:
         binned.release()
-    return {r["_node"]: r for r in decided}
+    return best
 
 
 def _apply_node_cap(open_nodes, best, node_count, max_nodes) -> list[Node]:
@@ -646,7 +662,7 @@ def _apply_node_cap(open_nodes, best, node_count, max_nodes) -> list[Node]:
             total += int(d["groups"])
             node.split_feature = d["feature"]
             node.gain = float(d["gain"])
-            node.cuts = list(d["cuts"] or [])
+            node.cuts = list(d.get("cuts") or [])
             accepted.append(node)
         else:
             stopped = True
@@ -655,25 +671,30 @@ def _apply_node_cap(open_nodes, best, node_count, max_nodes) -> list[Node]:
 
 
 def _route_rows(spark, level_rows, accepted, child_rows, spec, max_buckets) -> DataFrame:
-    splits = spark.createDataFrame(
-        [(n.node_id, n.split_feature, [float(c) for c in n.cuts]) for n in accepted],
-        "_node int, _feature string, _cuts array<double>",
-    )
-    kids = spark.createDataFrame(child_rows, "_node int, _cat string, _bucket int, _child int")
-    at_split = level_rows.join(F.broadcast(splits), "_node")
-    is_cat = F.col("_feature").isin(list(spec.categorical)) if spec.categorical else F.lit(False)
-    num = _feature_value(F.col("_feature"), spec, numeric=True)
-    cat = _feature_value(F.col("_feature"), spec, numeric=False)
-    keyed = at_split.withColumns(
-        {
-            "_cat": F.when(is_cat, cat),
-            "_bucket": F.when(~is_cat, bucket_of(F.col("_cuts"), num, max_buckets)),
-        }
-    )
-    cond = (
-        (keyed["_node"] == kids["_node"])
-        & keyed["_cat"].eqNullSafe(kids["_cat"])
-        & keyed["_bucket"].eqNullSafe(kids["_bucket"])
+    """Move rows of split nodes to their child; rows of other nodes leave.
+
+    The split features, cuts and child ids of the accepted splits (bounded by
+    the node cap) travel as constant maps, so routing is one projection.
+    """
+    node = F.col("_node")
+    features = _literal_map({n.node_id: n.split_feature for n in accepted}, "string")
+    cuts = _literal_map({n.node_id: [float(c) for c in n.cuts] for n in accepted}, "array<double>")
+    children = _literal_map({_branch_key(p, c, b): child for p, c, b, child in child_rows}, "int")
+    feature = _lookup(features, node)
+    is_cat = feature.isin(list(spec.categorical)) if spec.categorical else F.lit(False)
+    num = _feature_value(feature, spec, numeric=True)
+    cat = _feature_value(feature, spec, numeric=False)
+    key = F.concat(
+        node.cast("string"),
+        F.when(is_cat, F.when(cat.isNull(), F.lit("|null")).otherwise(F.concat(F.lit("|c:"), cat))).otherwise(
+            F.concat(F.lit("|b:"), bucket_of(_lookup(cuts, node), num, max_buckets).cast("string"))
+        ),
     )
-    moved = keyed.join(F.broadcast(kids), cond)
+    moved = level_rows.withColumn("_child", F.element_at(children, key)).where(F.col("_child").isNotNull())
     return moved.select(*[c for c in level_rows.columns if c != "_node"], F.col("_child").alias("_node"))
+
+
+def _branch_key(parent: int, category, bucket) -> str:
+    if bucket is not None:
+        return f"{parent}|b:{bucket}"
+    return f"{parent}|null" if category is None else f"{parent}|c:{category}"
