@@ -55,3 +55,14 @@ def test_ranking_laws(spark, sf_mid):
     for r in gains:
         assert 0.0 <= r.gain <= r.entropy + 1e-12
         assert math.isclose(r.gain, r.entropy - r.cond_entropy, abs_tol=1e-12)
+
+
+def test_approx_ranking_matches_type_gain_and_bounds(spark, sf_mid):
+    exact = {r.feature: r for r in ranking.feature_ranking(spark, sf_mid).collect()}
+    approx = {r.feature: r for r in ranking.feature_ranking_approx(spark, sf_mid).collect()}
+    assert sorted(r.rank for r in approx.values()) == list(range(1, 7))
+    # the category has no cuts, so its gain is the same either way
+    assert approx["type"].gain == pytest.approx(exact["type"].gain, abs=1e-12)
+    entropy = ranking.label_entropy(spark, sf_mid).first().entropy
+    for r in approx.values():
+        assert 0.0 <= r.gain <= entropy + 1e-12

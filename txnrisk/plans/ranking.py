@@ -36,6 +36,20 @@ def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("rank", "feature", "gain", "groups")
 
 
+def feature_ranking_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the six features with approximate cuts (rank error 0.01 per cut).
+
+    The percentile sketch merges partial results, so cuts cost one
+    aggregation with no sorted window; on very large tables this is the
+    cheaper ranking, and gains differ from the exact ranking only through
+    cut positions within the stated rank error.
+    """
+    rows = labelled_model_rows(spark, data_dir)
+    binned = bin_features(rows, [], TRANSFER_SPEC, BUCKETS, relative_error=APPROX_ERROR)
+    ranked = rank_features(gains(binned.stats, [], LABEL), [], TRANSFER_SPEC)
+    return ranked.select("rank", "feature", "gain", "groups")
+
+
 def information_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label entropy, conditional entropy and gain of every feature."""
     return feature_gains(spark, data_dir).select("feature", "entropy", "cond_entropy", "gain")
