@@ -1,10 +1,10 @@
-"""The distributed multiway tree against the literal reference, on real and built rows."""
+"""The distributed multiway tree against a literal statement of its rules, on real and built rows."""
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests import reference_tree
+from tests import literal_tree
 from tests.conftest import assert_same
 from txnrisk.functions.hashing import in_train_side
 from txnrisk.operators.tree import TreeModel, TreeParams, fit_tree, fit_trees
@@ -105,12 +105,12 @@ def _train_rows(spark, folder, share=0.8):
     [TreeParams(10, 12, 400), TreeParams(5, 6, 50), TreeParams(5, 3, 20), TreeParams(2, 2, 400)],
     ids=["main", "limited", "capped", "shallow"],
 )
-def test_matches_reference_on_transfers(spark, sf_small, tmp_path, params):
+def test_matches_literal_rules_on_transfers(spark, sf_small, tmp_path, params):
     train = _train_rows(spark, sf_small)
     model = fit_tree(train, TRANSFER_SPEC, params, str(tmp_path / "fit"))
     got = nodes_pdf(spark, model)
     pdf = train.select(*TRANSFER_FEATURES, "isFraud").toPandas()
-    want = reference_tree.fit(pdf, list(TRANSFER_FEATURES), {"type"}, "isFraud",
+    want = literal_tree.fit(pdf, list(TRANSFER_FEATURES), {"type"}, "isFraud",
                               params.buckets, params.max_depth, params.max_nodes)
     assert_same(got, want)
     assert len(got) <= params.max_nodes and got.depth.max() <= params.max_depth
