@@ -39,9 +39,14 @@ class ParsedUpload:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each line with its cleaned text, its file's header fields and its outcome."""
     cleaned = lines.withColumn("_text", F.regexp_replace("line", r"\r$", ""))
-    headers = cleaned.groupBy("file_name").agg(F.min_by("_text", "line_no").alias("_header"))
+    # one row per file: its header text and header fields, split once per file
+    headers = (
+        cleaned.groupBy("file_name")
+        .agg(F.min_by("_text", "line_no").alias("_header"))
+        .withColumn("_header_fields", F.transform(split_csv_line(F.col("_header")), lambda f: F.trim(f)))
+    )
     joined = cleaned.join(headers, "file_name")
-    header_fields = F.transform(split_csv_line(F.col("_header")), lambda f: F.trim(f))
+    header_fields = F.col("_header_fields")
     fields = split_csv_line(F.col("_text"))
     outcome = (
         F.when(F.col("_text") == "", F.lit("skipped_empty"))
