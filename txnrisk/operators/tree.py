@@ -41,7 +41,6 @@ from pyspark.sql import functions as F
 from txnrisk.operators.binning import approx_cuts, bucket_of, exact_cuts
 from txnrisk.operators.gain import Binned, branch_totals, feature_ordinal, gains, long_features, rank_features
 from txnrisk.operators.prefix import MAX_BLOCKS, VALUES_PER_BLOCK
-from txnrisk.operators.prefix import count_at_most as count_at_most_expr
 from txnrisk.schema import TREE_NODE_COLUMNS, TREE_NODE_DDL, FeatureSpec
 from txnrisk.session import run_dir
 

@@ -10,7 +10,7 @@ from txnrisk.operators.evaluation import binary_auc, with_rates, confusion_cells
 from txnrisk.operators.splitting import exact_holdout as exact_holdout_split
 from txnrisk.operators.splitting import hash_split, split_summary as summarize_split
 from txnrisk.schema import FLAG, KEY, KNOWN_TYPES, LABEL, MEASURES, TRANSFER_FEATURES
-from txnrisk.sources.tables import model_table, once_per_key, read_table, transfers_once
+from txnrisk.sources.tables import model_table, read_table, transfers_once
 
 TRAIN_SALT = 13241
 TRAIN_SHARE = 0.8

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.binning import bucket_of, cuts_for
-from txnrisk.operators.gain import bin_features, branch_totals, feature_ordinal, gains, rank_features
+from txnrisk.operators.gain import bin_features, branch_totals, gains, rank_features
 from txnrisk.schema import KEY, LABEL, MEASURE_SPEC, MEASURES, TRANSFER_SPEC
 from txnrisk.sources.tables import labelled, model_table, read_table
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.hashing import in_train_side
-from txnrisk.operators.evaluation import binary_auc, confusion_cells, with_rates
+from txnrisk.operators.evaluation import binary_auc, with_rates
 from txnrisk.operators.gain import bin_features, branch_totals
 from txnrisk.operators.tree import TreeModel, TreeParams, fit_tree, fit_trees
 from txnrisk.schema import KEY, LABEL, TRANSFER_FEATURES, TRANSFER_SPEC, TREE_NODE_COLUMNS
