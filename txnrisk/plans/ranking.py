@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators.binning import bucket_of, cuts_for
 from txnrisk.operators.gain import bin_features, branch_totals, gains, rank_features
 from txnrisk.schema import KEY, LABEL, MEASURE_SPEC, MEASURES, TRANSFER_SPEC
-from txnrisk.sources.tables import labelled, model_table, read_table
+from txnrisk.sources.tables import labelled, model_table, nan_to_null, once_per_key, read_table
 
 BUCKETS = 10
 APPROX_ERROR = 0.01
@@ -163,9 +163,8 @@ def bucket_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def gain_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gain and rank of every feature per UTC day of event_time, with cuts refitted per day."""
     transfers = read_table(spark, data_dir, "transfers")
-    rows = labelled(model_table(transfers).join(
-        transfers.select(KEY, "event_time").dropDuplicates([KEY]), KEY
-    ))
+    columns = [KEY, *TRANSFER_SPEC.features, LABEL, "event_time"]
+    rows = labelled(once_per_key(transfers.select(*columns)).withColumns(nan_to_null(MEASURES)))
     day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)).cast("int"))
     rows = rows.withColumn("day", day)
     g = gains(bin_features(rows, ["day"], TRANSFER_SPEC, BUCKETS).stats, ["day"], LABEL)
