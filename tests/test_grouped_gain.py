@@ -48,3 +48,42 @@ def test_gain_within_type(spark, sf_small):
             assert mine.loc[f, "gain"] == pytest.approx(g, abs=1e-9)
         best = min(MEASURES, key=lambda f: (-round(want[f], 9), MEASURES.index(f)))
         assert mine.loc[best, "best"] and mine.best.sum() == 1
+
+
+def test_embedding_dimension_gains(spark, sf_small):
+    got = ranking_embeddings(spark, sf_small)
+    rows = spark.read.parquet(f"{sf_small}/embeddings.parquet").toPandas()
+    rows = rows[rows.label.notna()]
+    width = max((len(e) for e in rows.embedding if e is not None), default=0)
+    table = pd.DataFrame({"isFraud": rows.label.to_numpy()})
+    for d in range(width):
+        table[str(d)] = [float(e[d]) if e is not None and len(e) > d and e[d] is not None else None for e in rows.embedding]
+    for d in range(width):
+        parts = literal_tree.branches(table, str(d), False, 10)
+        h = literal_tree.entropy(table["isFraud"])
+        cond = sum(len(p) / len(table) * literal_tree.entropy(p["isFraud"]) for p in parts.values())
+        assert got[d] == pytest.approx(max(0.0, h - cond), abs=1e-9)
+
+
+def ranking_embeddings(spark, folder) -> dict:
+    from txnrisk.plans.other_tables import multiclass_gain_embeddings
+
+    return {r.dim: r.gain for r in multiclass_gain_embeddings(spark, folder).collect()}
+
+
+def test_root_splits(spark, sf_small):
+    from txnrisk.plans import trees
+
+    rows = _labelled(spark, sf_small)
+    cats = trees.split_categorical(spark, sf_small).toPandas().set_index("path")
+    assert cats.n.sum() == len(rows)
+    cont = trees.split_continuous(spark, sf_small).toPandas()
+    rows["type_key"] = rows["type"].fillna("\0")
+    for key, part in rows.groupby("type_key"):
+        path = "/type=" + ("<null>" if key == "\0" else key)
+        assert cats.loc[path, "n"] == len(part) and cats.loc[path, "n_pos"] == (part.isFraud == 1).sum()
+        mine = cont[cont["type"].fillna("\0") == key].set_index("bucket")
+        for (_, bucket), child in literal_tree.branches(part, "amount", False, 10).items():
+            assert mine.loc[bucket, "n"] == len(child)
+            if bucket >= 0:
+                assert mine.loc[bucket, "lo"] == child.amount.min() and mine.loc[bucket, "hi"] == child.amount.max()
