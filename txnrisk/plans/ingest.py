@@ -9,6 +9,7 @@ from txnrisk.operators.splitting import random_split as seeded_split
 from txnrisk.operators.tree import TreeModel
 from txnrisk.schema import CSV_COLUMNS, CSV_INT_COLUMNS, CSV_DOUBLE_COLUMNS, TRANSFER_SPEC
 from txnrisk.sources.csv_upload import KEY_COLUMNS, parse_upload_lines, read_csv_files, typed_columns
+from txnrisk.session import run_dir
 from txnrisk.sources.tables import read_table
 
 STORED_TREE = "b10_n400_d12"
@@ -20,8 +21,11 @@ def _parsed(spark: SparkSession, data_dir: str):
 
 
 def ingest_transfer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed transfer rows from the good lines of every upload, mapped by each file's header."""
-    return typed_columns(_parsed(spark, data_dir).text)
+    """Parse every upload by its own header, write the clean typed table and the
+    quarantine, and return the clean table as written."""
+    out = run_dir(spark, "ingest")
+    write_ingest(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/clean")
 
 
 def write_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -35,6 +39,11 @@ def write_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     return parsed.outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def typed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed transfer rows from the good lines of every upload, without writing."""
+    return typed_columns(_parsed(spark, data_dir).text)
+
+
 def cast_columns(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Numeric columns of the good upload lines cast to their model types, bad text as NULL."""
     typed = typed_columns(_parsed(spark, data_dir).text, strict)
@@ -48,22 +57,19 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeded_split(good, (0.8, 0.2), SPLIT_SEED, order_cols=list(KEY_COLUMNS)).select(*KEY_COLUMNS, "split")
 
 
-def score_upload(spark: SparkSession, data_dir: str, model: TreeModel) -> DataFrame:
-    typed = typed_columns(_parsed(spark, data_dir).text)
-    return model.transform(typed).select(*KEY_COLUMNS, "path", "prediction", "score")
-
-
 def score_csv_upload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prediction of the stored tree for every good upload line."""
-    model = TreeModel.from_table(read_table(spark, data_dir, "tree_nodes"), TRANSFER_SPEC, STORED_TREE)
-    return score_upload(spark, data_dir, model)
+    """Score every good upload line with the stored tree; write the scored rows and
+    the quarantine, and return the scored rows as written."""
+    return write_scored_upload(spark, data_dir, run_dir(spark, "scored-upload"))
 
 
 def write_scored_upload(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the scored good lines and the quarantine of an upload batch."""
     parsed = _parsed(spark, data_dir)
     parsed.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    score_csv_upload(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/scored")
+    model = TreeModel.from_table(read_table(spark, data_dir, "tree_nodes"), TRANSFER_SPEC, STORED_TREE)
+    scored = model.transform(typed_columns(parsed.text)).select(*KEY_COLUMNS, "path", "prediction", "score")
+    scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
     return spark.read.parquet(f"{out_dir}/scored")
 
 

@@ -10,6 +10,7 @@ from txnrisk.operators.evaluation import binary_auc, with_rates, confusion_cells
 from txnrisk.operators.splitting import exact_holdout as exact_holdout_split
 from txnrisk.operators.splitting import hash_split, split_summary as summarize_split
 from txnrisk.schema import FLAG, KEY, KNOWN_TYPES, LABEL, MEASURES, TRANSFER_FEATURES
+from txnrisk.session import run_dir
 from txnrisk.sources.tables import model_table, read_table, transfers_once
 
 TRAIN_SALT = 13241
@@ -22,14 +23,19 @@ def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transfers")
 
 
-def load_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """txn_id, the six features and the label; one row per transaction, NaN measures as NULL."""
     return model_table(_transfers(spark, data_dir))
 
 
+def load_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the model table for training and ranking jobs and return it as written."""
+    return write_model_table(spark, data_dir, f"{run_dir(spark, 'model-table')}/rows")
+
+
 def write_model_table(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Persist the model table for training and ranking jobs; returns the written table."""
-    load_model_table(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    model_rows(spark, data_dir).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -99,14 +105,16 @@ def validate_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Side of every transaction under the 80:20 keyed split with salt 13241."""
-    rows = transfers_once(spark, data_dir, [])
-    return hash_split(rows, KEY, TRAIN_SALT, TRAIN_SHARE).select(KEY, "split")
+    """Write the train and test model tables of the 80:20 keyed split (salt 13241)
+    and return the side of every transaction."""
+    out = f"{run_dir(spark, 'train-test')}/rows"
+    write_train_test(spark, data_dir, out)
+    return spark.read.parquet(out).select(KEY, "split")
 
 
 def write_train_test(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the train and test model tables and return rows and fraud rows per side."""
-    rows = hash_split(load_model_table(spark, data_dir), KEY, TRAIN_SALT, TRAIN_SHARE)
+    rows = hash_split(model_rows(spark, data_dir), KEY, TRAIN_SALT, TRAIN_SHARE)
     rows.write.mode("overwrite").partitionBy("split").parquet(out_dir)
     written = spark.read.parquet(out_dir)
     return summarize_split(written, LABEL).where(F.col("split").isNotNull())

@@ -42,13 +42,15 @@ def fit_main_tree(spark: SparkSession, data_dir: str, share: float = 0.8, params
 
 
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Node table of the tree trained on the 80% side: 10 buckets, depth 12, 400 nodes."""
-    return _node_table(spark, fit_main_tree(spark, data_dir))
+    """Train on the 80% side (10 buckets, depth 12, 400 nodes); write and return the node table."""
+    model = fit_main_tree(spark, data_dir)
+    return write_tree(spark, model, f"{run_dir(spark, 'tree-model')}/nodes")
 
 
 def tree_fit_limited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Node table of the small pre-pruned tree: 5 buckets, depth 6, 50 nodes, 90% side."""
-    return _node_table(spark, fit_main_tree(spark, data_dir, 0.9, LIMITED_PARAMS))
+    """Train the small pre-pruned tree (5 buckets, depth 6, 50 nodes, 90% side); write and return it."""
+    model = fit_main_tree(spark, data_dir, 0.9, LIMITED_PARAMS)
+    return write_tree(spark, model, f"{run_dir(spark, 'tree-model')}/nodes")
 
 
 def write_tree(spark: SparkSession, model: TreeModel, out_path: str) -> DataFrame:
@@ -225,8 +227,11 @@ def evaluate_holdout_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the 80% side, score the labelled 20% side and report held-out metrics."""
     rows = labelled_transactions(spark, data_dir)
     model = fit_tree(train_side(rows, TRAIN_SALT, 0.8), TRANSFER_SPEC, MAIN_PARAMS)
-    scored = model.transform(test_side(rows, TRAIN_SALT, 0.8))
-    return holdout_metrics(scored).select(*HOLDOUT_COLUMNS)
+    out = run_dir(spark, "holdout")
+    write_tree(spark, model, f"{out}/nodes")
+    scored = model.transform(test_side(rows, TRAIN_SALT, 0.8)).select(KEY, LABEL, "path", "prediction", "score")
+    scored.write.mode("overwrite").parquet(f"{out}/scored")
+    return holdout_metrics(spark.read.parquet(f"{out}/scored")).select(*HOLDOUT_COLUMNS)
 
 
 def split_ratio_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
