@@ -49,3 +49,15 @@ def test_split_summary_adds_up(spark, sf_mid):
     rows = {r.split: r for r in profiling.split_summary(spark, sf_mid).collect()}
     assert rows["train"].n + rows["test"].n == rows[None].n
     assert rows["train"].n_fraud + rows["test"].n_fraud == rows[None].n_fraud
+
+
+def test_gate_stops_on_labels_other_than_binary(spark, tmp_path, sf_small):
+    import pytest
+
+    assert profiling.gate_model_table(spark, sf_small).count() == 8
+    # made up for the test: a transfer labelled 2
+    bad = spark.read.parquet(f"{sf_small}/transfers.parquet").limit(3).withColumn("isFraud", F.lit(2))
+    folder = tmp_path / "bad"
+    bad.write.parquet(str(folder / "transfers.parquet"))
+    with pytest.raises(ValueError, match="0 or 1"):
+        profiling.gate_model_table(spark, str(folder))

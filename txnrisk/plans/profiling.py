@@ -104,6 +104,13 @@ def validate_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.validation_counts(_transfers(spark, data_dir), KEY, LABEL, "type", list(KNOWN_TYPES), list(MEASURES))
 
 
+def gate_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate before training and ranking: stop when any label is other than 0 or 1,
+    else return the validation counts."""
+    P.require_binary_labels(_transfers(spark, data_dir), LABEL)
+    return validate_model_table(spark, data_dir)
+
+
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and test model tables of the 80:20 keyed split (salt 13241)
     and return the side of every transaction."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.hashing import in_train_side
 from txnrisk.operators.evaluation import binary_auc, with_rates
 from txnrisk.operators.gain import bin_features, branch_totals
-from txnrisk.operators.tree import TreeModel, TreeParams, fit_tree, fit_trees
+from txnrisk.operators.tree import STOP_REASONS, TreeModel, TreeParams, fit_tree, fit_trees
 from txnrisk.schema import KEY, LABEL, TRANSFER_FEATURES, TRANSFER_SPEC, TREE_NODE_COLUMNS
 from txnrisk.session import run_dir
 from txnrisk.sources.tables import labelled, model_table, read_table
@@ -161,7 +161,7 @@ def _shape(nodes: DataFrame, group_cols) -> DataFrame:
         F.count_if(leaf).alias("leaves"),
         F.max("depth").cast("int").alias("max_depth"),
         F.count_distinct("split_feature").cast("int").alias("features_used"),
-        *[F.count_if(leaf & (F.col("stop_reason") == r)).alias(f"leaves_{r}") for r in ("pure", "max_depth", "no_features", "max_nodes")],
+        *[F.count_if(leaf & (F.col("stop_reason") == r)).alias(f"leaves_{r}") for r in STOP_REASONS],
     )
 
 
@@ -218,11 +218,6 @@ def holdout_metrics(scored: DataFrame, group_cols=()) -> DataFrame:
     return out.withColumn("accuracy", F.try_divide(F.col("tp") + F.col("tn"), F.col("n_scored")).cast("double"))
 
 
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two single-row aggregates on a constant key."""
-    return left.withColumn("_k", F.lit(1)).join(right.withColumn("_k", F.lit(1)), "_k", "left").drop("_k")
-
-
 def evaluate_holdout_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the 80% side, score the labelled 20% side and report held-out metrics."""
     rows = labelled_transactions(spark, data_dir)
