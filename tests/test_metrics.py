@@ -67,3 +67,11 @@ def test_daily_cells_sum_to_model_cells(spark, sf_mid):
     a = {r.model: tuple(r)[1:] for r in daily.collect()}
     b = {r.model: tuple(r)[1:] for r in whole.collect()}
     assert a == b
+
+
+def test_unscored_report_adds_up(spark, sf_mid):
+    report = {r.model: r for r in scores.unscored_report(spark, sf_mid).collect()}
+    raw = spark.read.parquet(f"{sf_mid}/risk_scores.parquet")
+    totals = {r.model: r["count"] for r in raw.groupBy("model").count().collect()}
+    assert {m: r.kept + r.dropped for m, r in report.items()} == totals
+    assert sum(r.kept for r in report.values()) == scores.drop_unscored(spark, sf_mid).count()

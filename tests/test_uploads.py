@@ -61,3 +61,19 @@ def test_strict_mode_raises(lines, spark):
         typed.collect()
     clean = lines.where((F.col("file_name") == "a.csv") & (F.col("line_no") <= 2))
     assert len(typed_columns(parse_upload_lines(clean).text, strict=True).collect()) == 1
+
+
+def test_written_upload_accounts_for_every_line(spark, sf_mid, tmp_path):
+    from txnrisk.plans import ingest
+
+    out = str(tmp_path / "ingest")
+    outcomes = {r.outcome: r.lines for r in ingest.write_ingest(spark, sf_mid, out).collect()}
+    clean = spark.read.parquet(f"{out}/clean").count()
+    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    lines = spark.read.parquet(f"{sf_mid}/transfer_csv.parquet").count()
+    skipped = sum(v for k, v in outcomes.items() if k.startswith("skipped"))
+    assert clean == outcomes["parsed"] and quarantined == outcomes.get("field_count", 0)
+    assert clean + quarantined + skipped == lines
+    # a rerun replaces the output instead of adding to it
+    ingest.write_ingest(spark, sf_mid, out)
+    assert spark.read.parquet(f"{out}/clean").count() == clean
