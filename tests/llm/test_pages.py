@@ -58,7 +58,8 @@ def test_article_without_other_parts():
 def test_page_without_article_element():
     menu = "<div><a href=1>One</a> <a href=2>Two</a> <a href=3>Three</a></div>" * 3
     body = "<div><h2>Head</h2><p>" + "some words " * 30 + "</p><p>" + "more words " * 30 + "</p></div>"
-    assert main_text(menu + body + menu).split("\n")[0] == "Head" and "Two" not in main_text(menu + body + menu)
+    text = main_text(menu + body + menu)
+    assert text.startswith("Head\nsome words") and "Two" not in text
 
 
 @pytest.mark.parametrize("page", [None, "", "   ", "<nav>Menu</nav>", "<article", "<!-- only"])

@@ -100,11 +100,17 @@ class PageLines(HTMLParser):
 
 
 def content_lines(ratios: np.ndarray, sigma: float, share: float) -> np.ndarray:
-    """Lines whose smoothed text-to-tag ratio reaches ``share`` of the mean."""
+    """Lines whose text-to-tag ratio reaches ``share`` of the mean, smoothed and by itself.
+
+    Smoothing alone would also lift a menu next to a long paragraph. The highest
+    smoothed line always counts.
+    """
     reach = np.arange(-int(3 * sigma), int(3 * sigma) + 1)
     kernel = np.exp(-0.5 * (reach / sigma) ** 2)
     smooth = np.convolve(np.pad(ratios, len(reach) // 2, "edge"), kernel / kernel.sum(), "valid")
-    return smooth >= share * smooth.mean()
+    chosen = np.minimum(smooth, ratios) >= share * smooth.mean()
+    chosen[smooth.argmax()] = True
+    return chosen
 
 
 def main_text(html: str | None, sigma: float = 1.0, share: float = 1.0) -> str:
