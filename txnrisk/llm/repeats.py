@@ -224,6 +224,7 @@ def settle_groups(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterat
         begins = np.flatnonzero(np.r_[True, nth[1:] != nth[:-1]]) if len(nth) else nth
         if len(nth):
             mixed = np.minimum.reduceat(rows["content"], begins) != np.maximum.reduceat(rows["content"], begins)
+            mixed &= np.maximum.reduceat(rows["n"], begins) > 1  # single windows are settled by their content
             rows = take(rows, covered | mixed[nth])
         yield to_batch(stack([done, rows]))
 
