@@ -29,7 +29,7 @@ def invented_docs(seed: int, n: int = 60):
             near[len(near) // 2] = "x"
             text = " ".join(near)
         rows.append((i * 3 % 101, text))
-    rows += [(500, None), (501, ""), (502, "  "), (503, "re " * 300), (504, "one"), (None, passages[0]), (None, passages[0]), (7001, passages[1]), (7001, passages[2] + " " + passages[1])]
+    rows += [(500, None), (501, ""), (502, "  "), (505, "\x00a" * 130), (506, "b" + "\x00a" * 90), (503, "re " * 300), (504, "one"), (None, passages[0]), (None, passages[0]), (7001, passages[1]), (7001, passages[2] + " " + passages[1])]
     rows += [(7002, passages[3] + " end"), (7002, passages[3] + " end")]
     return rows
 

@@ -6,8 +6,8 @@ prefix, about a quarter of the set. The order puts the corpus's most frequent
 grams last, so passages that many documents quote hardly bring them together.
 
 Documents that meet in a prefix gram are candidates. First each is compared with
-the smallest of its gram only, which already ties large groups of copies together;
-then whatever still stands apart is compared with all others of its grams. The
+one other, twice, which already ties large groups of copies together; then
+whatever still stands apart is compared with all others of its grams. The
 comparison is a join with a prefix tree: a document's partners are sorted by their
 grams, so that neighbours share a path from the root. Walking along them keeps the overlap
 counted so far at every depth of the path, and a path is left as soon as the
@@ -33,6 +33,8 @@ GRAM_WORDS = 5
 FREQUENT = 200_000
 FREQUENT_FROM = 20
 FILTER_BITS = 1 << 22
+#: Rounds in which each set is compared with one other before all that are left are.
+STAR_ROUNDS = 2
 #: Partners of one document that are compared in one task.
 PARTNERS = 2000
 
@@ -192,6 +194,13 @@ def set_table(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(pack, "node long, grams binary")
 
 
+def still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of grams that sets of different components share, with their component."""
+    rows = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    mixed = rows.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("gram")
+    return saved(rows.join(mixed, "gram"), "gram-rest")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = GRAM_WORDS, percent: int = 75) -> DataFrame:
     """Per row of ``docs``: id, tag, n_grams and component, the smallest id that links lead to.
 
@@ -213,17 +222,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         size, rest = (lambda t: F.col(f"{t}.size")), (lambda t: F.col(f"{t}.size") - F.col(f"{t}.place"))
         return (100 + percent) * F.least(rest(a), rest(b)) >= percent * (size(a) + size(b))
 
-    hubs = shared.groupBy("gram").agg(F.min(F.struct("node", "size", "place")).alias("h")).select("gram", "h.*")
-    stars = shared.alias("n").join(hubs.alias("h"), "gram").where(may_link("n", "h") & (F.col("n.node") != F.col("h.node")))
-    stars = saved(stars.select(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).distinct(), "gram-pairs")
-    links = saved(linked_pairs(stars, sets, percent), "gram-links")
-    labels = connected_components(links)
+    # one partner each: of the smallest sets of its grams, the one that a set meets most often
+    apart, links, tested = shared.withColumn("label", F.col("node")), None, None
+    for _ in range(STAR_ROUNDS):
+        hubs = apart.groupBy("gram").agg(F.min(F.struct("node", "size", "place", "label")).alias("h")).select("gram", "h.*")
+        met = apart.alias("n").join(hubs.alias("h"), "gram").where(may_link("n", "h") & (F.col("n.label") != F.col("h.label")))
+        met = met.groupBy(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).agg(F.count("*").alias("n"))
+        met = met if tested is None else met.join(tested, ["hub", "node"], "left_anti")
+        pairs = saved(met.groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub")).select("hub", "node"), "gram-pairs")
+        found = saved(linked_pairs(pairs, sets, percent), "gram-links")
+        tested = pairs if tested is None else tested.union(pairs)
+        links = found if links is None else links.union(found)
+        apart = still_apart(shared, connected_components(links))
 
-    apart = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = apart.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("gram")
-    apart = saved(apart.join(mixed, "gram"), "gram-rest")
     rest = apart.alias("n").join(apart.alias("h"), "gram").where((F.col("n.node") > F.col("h.node")) & (F.col("n.label") != F.col("h.label")) & may_link("n", "h"))
-    rest = rest.select(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).distinct().join(stars, ["hub", "node"], "left_anti")
+    rest = rest.select(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).distinct().join(tested, ["hub", "node"], "left_anti")
     links = links.union(linked_pairs(saved(rest, "gram-pairs"), sets, percent))
     labels = saved(connected_components(links), "gram-labels")
 
