@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.entropy import entropy_from_sums, xlog2x
 from txnrisk.operators.binning import approx_cuts, bucket_of, exact_cuts
+from txnrisk.operators.joins import join_groups
 from txnrisk.operators.materialize import checkpointed
 from txnrisk.operators.prefix import DEFAULT_BLOCKS
 from txnrisk.schema import FeatureSpec
@@ -120,10 +121,12 @@ def bin_long(
         cuts = approx_cuts(long.where(F.col("num").isNotNull()), [*g, "feature"], "num", buckets, relative_error)
     else:
         cuts = exact_cuts(numeric.select(*g, "feature", "num", "n"), [*g, "feature"], "num", "n", buckets, blocks)
+    # one row per group and feature; the per-value counts would otherwise be shuffled by a few keys
+    cuts = checkpointed(cuts) if materialize == "checkpoint" else cuts.persist(StorageLevel.MEMORY_AND_DISK)
     is_cat = F.col("feature").isin(list(spec.categorical)) if spec.categorical else F.lit(False)
     bucket = F.when(is_cat, F.lit(None).cast("int")).otherwise(bucket_of(F.col("cuts"), F.col("num"), buckets))
     stats = (
-        counted.join(cuts, [*g, "feature"], "left")
+        join_groups(counted, cuts, [*g, "feature"], "left", cuts.count())
         .withColumn("bucket", bucket)
         .groupBy(*g, "feature", "cat", "bucket", label)
         .agg(F.sum("n").alias("n"), F.min("num").alias("lo"), F.max("num").alias("hi"))
@@ -171,7 +174,7 @@ def gains(stats: DataFrame, group_cols: list[str], label: str) -> DataFrame:
         .groupBy(*g, "feature")
         .agg(F.sum(xlog2x(F.col("nl"))).alias("sxl"))
     )
-    joined = per_feature.join(per_label, [*g, "feature"])
+    joined = join_groups(per_feature, per_label, [*g, "feature"])
     n = F.col("n")
     entropy = entropy_from_sums(n, F.col("sxl"))
     cond = F.greatest(F.lit(0.0), (F.col("sxb") - F.col("sxx")) / n)

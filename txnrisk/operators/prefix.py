@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 import math
 
+from txnrisk.operators.joins import join_groups
+
 # Largest number of distinct values one window task sorts before the values
 # of a group are spread over blocks.
 VALUES_PER_BLOCK = 2_000_000
-MAX_BLOCKS = 4096
 DEFAULT_BLOCKS = None
 
 
@@ -26,7 +27,7 @@ def blocks_needed(df: DataFrame, group_cols: list[str], per_block: int = VALUES_
     """Blocks for the largest group of ``df`` so no block exceeds ``per_block`` rows."""
     sizes = df.groupBy(*group_cols).count() if group_cols else df.groupBy().count()
     largest = sizes.agg(F.max("count")).first()[0] or 0
-    return int(min(MAX_BLOCKS, max(1, math.ceil(largest / per_block))))
+    return max(1, math.ceil(largest / per_block))
 
 
 def count_at_most(sorted_values: Column, v: Column, max_size: int) -> Column:
@@ -87,7 +88,7 @@ def running_totals(
         F.array_sort(F.array_distinct(F.percentile_approx(order_col, probs, blocks * 20))).alias("_bounds")
     )
     with_block = (
-        df.join(bounds, g)
+        join_groups(df, bounds, g)
         .withColumn("_block", count_at_most(F.col("_bounds"), F.col(order_col), blocks - 1))
         .drop("_bounds")
     )
@@ -115,7 +116,7 @@ def running_totals(
         *[(F.sum(f"_block_{w}").over(ordered_blocks) - F.col(f"_block_{w}")).alias(f"_offset_{w}") for w in weight_cols],
         *[F.sum(f"_block_{w}").over(whole).alias(f"total_{w}") for w in weight_cols],
     )
-    out = local.join(offsets, [*g, "_block"])
+    out = join_groups(local, offsets, [*g, "_block"])
     return out.select(
         *df.columns,
         *[(F.col(f"_offset_{w}") + F.col(f"_local_{w}")).alias(f"cum_{w}") for w in weight_cols],

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.binning import approx_cuts, bucket_of, exact_cuts
 from txnrisk.operators.gain import Binned, branch_totals, feature_ordinal, gains, long_features, rank_features
-from txnrisk.operators.prefix import MAX_BLOCKS, VALUES_PER_BLOCK
+from txnrisk.operators.prefix import VALUES_PER_BLOCK
 from txnrisk.schema import TREE_NODE_COLUMNS, TREE_NODE_DDL, FeatureSpec
 from txnrisk.session import run_dir
 
@@ -564,7 +564,7 @@ def _level_binning(long: DataFrame, open_nodes, params, spec, label) -> Binned:
     counted = long.groupBy(*g, "feature", "num", "cat", label).agg(F.count(F.lit(1)).alias("n"))
     counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
     largest = max(n.n for n in open_nodes)
-    blocks = int(min(MAX_BLOCKS, max(1, -(-largest // VALUES_PER_BLOCK))))
+    blocks = int(max(1, -(-largest // VALUES_PER_BLOCK)))
     exact_ids = [n.node_id for n in open_nodes if not params[n.tree].relative_error]
     cut_parts = []
     if exact_ids:

@@ -9,6 +9,7 @@ from txnrisk.operators import profile as P
 from txnrisk.operators.evaluation import binary_auc, with_rates, confusion_cells
 from txnrisk.operators.splitting import exact_holdout as exact_holdout_split
 from txnrisk.operators.splitting import hash_split, split_summary as summarize_split
+from txnrisk.reports import report
 from txnrisk.schema import FLAG, KEY, KNOWN_TYPES, LABEL, MEASURES, TRANSFER_FEATURES
 from txnrisk.session import run_dir
 from txnrisk.sources.tables import model_table, read_table, transfers_once
@@ -113,9 +114,9 @@ def gate_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the train and test model tables of the 80:20 keyed split (salt 13241)
-    and return the side of every transaction."""
+    and return the side of every transaction; logs rows and fraud rows per side."""
     out = f"{run_dir(spark, 'train-test')}/rows"
-    write_train_test(spark, data_dir, out)
+    report("train and test rows", write_train_test(spark, data_dir, out))
     return spark.read.parquet(out).select(KEY, "split")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.binning import bucket_of, cuts_for
 from txnrisk.operators.gain import bin_features, branch_totals, gains, rank_features
+from txnrisk.operators.profile import require_binary_labels
 from txnrisk.schema import KEY, LABEL, MEASURE_SPEC, MEASURES, TRANSFER_SPEC
 from txnrisk.sources.tables import labelled, model_table, nan_to_null, once_per_key, read_table
 
@@ -31,7 +32,11 @@ def feature_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the six features by information gain about fraud on all labelled rows."""
+    """Rank the six features by information gain about fraud on all labelled rows.
+
+    Stops if a label is other than 0 or 1.
+    """
+    require_binary_labels(read_table(spark, data_dir, "transfers"), LABEL)
     ranked = rank_features(feature_gains(spark, data_dir), [], TRANSFER_SPEC)
     return ranked.select("rank", "feature", "gain", "groups")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import evaluation as E
 from txnrisk.schema import KEY, LABEL
+from txnrisk.reports import report
 from txnrisk.sources.tables import read_table, transfers_once
 
 TOP_K = 100
@@ -41,7 +42,8 @@ def labelled_scores(spark: SparkSession, data_dir: str, extra=()) -> DataFrame:
 
 
 def drop_unscored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score rows that carry a prediction, repeats included."""
+    """Score rows that carry a prediction, repeats included; logs how many each model loses."""
+    report("unscored rows", unscored_report(spark, data_dir))
     return read_table(spark, data_dir, "risk_scores").where(F.col("predicted").isNotNull())
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from txnrisk.operators.evaluation import binary_auc, with_rates
 from txnrisk.operators.gain import bin_features, branch_totals
 from txnrisk.operators.tree import STOP_REASONS, TreeModel, TreeParams, fit_tree, fit_trees
 from txnrisk.schema import KEY, LABEL, TRANSFER_FEATURES, TRANSFER_SPEC, TREE_NODE_COLUMNS
-from txnrisk.session import run_dir
+from txnrisk.reports import report
+from txnrisk.session import run_dir, work_dir
 from txnrisk.sources.tables import labelled, model_table, read_table
 
 TRAIN_SALT = 13241
@@ -37,8 +40,20 @@ def _node_table(spark: SparkSession, model: TreeModel) -> DataFrame:
 
 
 def fit_main_tree(spark: SparkSession, data_dir: str, share: float = 0.8, params: TreeParams = MAIN_PARAMS) -> TreeModel:
-    rows = labelled_transactions(spark, data_dir)
-    return fit_tree(train_side(rows, TRAIN_SALT, share), TRANSFER_SPEC, params)
+    """Train on one side of the split.
+
+    The levels are kept in a folder named for the rows and settings, so a run
+    that was stopped continues at its last finished level when started again.
+    """
+    rows = train_side(labelled_transactions(spark, data_dir), TRAIN_SALT, share)
+    return fit_tree(rows, TRANSFER_SPEC, params, f"{work_dir(spark)}/tree-fit-{fingerprint(rows, params)}")
+
+
+def fingerprint(rows: DataFrame, params: TreeParams) -> str:
+    """Name for these training rows, in any order, and settings."""
+    content = F.xxhash64(*TRANSFER_FEATURES, LABEL).cast("decimal(38,0)")
+    n, total = rows.agg(F.count("*"), F.sum(content)).first()
+    return hashlib.sha256(f"{n} {total} {params}".encode()).hexdigest()[:24]
 
 
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +83,16 @@ def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every transaction with the stored tree; unmatched rows get no prediction."""
+    """Score every transaction with the stored tree and write the scored table.
+
+    Unmatched rows get no prediction; how many there are is logged.
+    """
     scored = stored_tree(spark, data_dir).transform(_transactions(spark, data_dir))
-    return scored.select(KEY, "path", "prediction", "score")
+    out = f"{run_dir(spark, 'tree-scores')}/rows"
+    scored.select(KEY, "path", "prediction", "score").write.parquet(out)
+    written = spark.read.parquet(out)
+    report("scored rows", written.agg(F.count("*").alias("rows"), F.count_if(F.col("prediction").isNull()).alias("without_prediction")))
+    return written
 
 
 def tree_predict_majority(spark: SparkSession, data_dir: str) -> DataFrame:

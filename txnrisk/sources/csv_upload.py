@@ -14,6 +14,9 @@ regular expression. Every line ends up in exactly one of three outcomes:
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,10 +107,41 @@ def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files under ``path`` by their header line."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")
+    )
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in first.orderBy("file").toLocalIterator():
+        files.setdefault(row["header"].rstrip("\r"), []).append(unquote(row["file"]))
+    return files
+
+
 def read_csv_files(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Plain CSV files with a header line; types inferred from the content
-    unless a schema is given."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+    """CSV files with a header line; types inferred from the content unless a
+    schema is given.
+
+    Each file is read by its own header, so columns may come in any order and
+    some files may have more; a file without a column has NULL in it.
+    """
+    tables = []
+    for header, files in file_headers(spark, path).items():
+        reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("basePath", path)
+        if schema is None:
+            tables.append(reader.option("inferSchema", True).csv(files))
+        else:
+            named = reader.csv(files)
+            typed = {f.name: F.col(f"`{f.name}`").try_cast(f.dataType) for f in schema.fields if f.name in named.columns}
+            tables.append(named.select(*[typed.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]))
+    if not tables:
+        return spark.read.option("header", True).csv(path) if schema is None else spark.createDataFrame([], schema)
+    # a column whose type differs between files is text
+    types: dict[str, set[str]] = {}
+    for table in tables:
+        for name, kind in table.dtypes:
+            types.setdefault(name, set()).add(kind)
+    mixed = {n: "double" if kinds <= {"int", "bigint", "double"} else "string" for n, kinds in types.items() if len(kinds) > 1}
+    tables = [t.withColumns({n: F.col(f"`{n}`").cast(kind) for n, kind in mixed.items() if n in t.columns}) for t in tables]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -20,7 +20,8 @@ from txnrisk.sources.tables import read_table, transfers_once
 from txnrisk.streaming.feed import read_feed, run_to_end
 
 LATENESS = "72 hours"
-SCORE_DELAY = "1 hour"
+# Keeps the keys of all scores seen on disk, not in executor memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STORED_TREE = "b10_n400_d12"
 
 
@@ -105,9 +106,13 @@ def stream_hourly_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- model metrics --------------------------------------------------------
 
 
-def model_cells_stream(scores: DataFrame, labels: DataFrame, delay: str = SCORE_DELAY) -> DataFrame:
-    """Confusion cells per model from a score stream joined to static labels."""
-    once = scores.withWatermark("scored_at", delay).dropDuplicates(["model", KEY, "scored_at"])
+def model_cells_stream(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """Confusion cells per model from a score stream joined to static labels.
+
+    Scores may arrive at any time, so repeats are recognised without a watermark
+    and no score is dropped for being late.
+    """
+    once = scores.dropDuplicates(["model", KEY, "scored_at"])
     joined = once.join(labels, KEY).where(F.col("predicted").isNotNull())
     p, y = F.col("predicted") == 1, F.col(LABEL) == 1
     return joined.groupBy("model").agg(
@@ -122,6 +127,9 @@ def run_model_cells(scores: DataFrame, labels: DataFrame, out_dir: str, checkpoi
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out_dir)
 
+    conf = scores.sparkSession.conf
+    before = conf.get("spark.sql.streaming.stateStore.providerClass")
+    conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     query = (
         model_cells_stream(scores, labels)
         .writeStream.outputMode("complete")
@@ -130,6 +138,7 @@ def run_model_cells(scores: DataFrame, labels: DataFrame, out_dir: str, checkpoi
         .trigger(availableNow=True)
         .start()
     )
+    conf.set("spark.sql.streaming.stateStore.providerClass", before)
     run_to_end(query)
 
 
