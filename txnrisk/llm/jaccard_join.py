@@ -6,7 +6,7 @@ prefix, about a quarter of the set. The order puts the corpus's most frequent
 grams last, so passages that many documents quote hardly bring them together.
 
 Documents that meet in a prefix gram are candidates. First each is compared with
-one other, twice, which already ties large groups of copies together; then
+one other, a few times, which already ties large groups of copies together; then
 whatever still stands apart is compared with all others of its grams. The
 comparison is a join with a prefix tree: a document's partners are sorted by their
 grams, so that neighbours share a path from the root. Walking along them keeps the overlap
@@ -34,7 +34,7 @@ FREQUENT = 200_000
 FREQUENT_FROM = 20
 FILTER_BITS = 1 << 22
 #: Rounds in which each set is compared with one other before all that are left are.
-STAR_ROUNDS = 2
+STAR_ROUNDS = 3
 #: Partners of one document that are compared in one task.
 PARTNERS = 2000
 
@@ -222,10 +222,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         size, rest = (lambda t: F.col(f"{t}.size")), (lambda t: F.col(f"{t}.size") - F.col(f"{t}.place"))
         return (100 + percent) * F.least(rest(a), rest(b)) >= percent * (size(a) + size(b))
 
-    # one partner each: of the smallest sets of its grams, the one that a set meets most often
+    # one partner each: every gram offers one of its sets, by chance, and a set takes the one it meets most often
     apart, links, tested = shared.withColumn("label", F.col("node")), None, None
-    for _ in range(STAR_ROUNDS):
-        hubs = apart.groupBy("gram").agg(F.min(F.struct("node", "size", "place", "label")).alias("h")).select("gram", "h.*")
+    for turn in range(STAR_ROUNDS):
+        hubs = apart.groupBy("gram").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "size", "place", "label")).alias("h")).select("gram", "h.*")
         met = apart.alias("n").join(hubs.alias("h"), "gram").where(may_link("n", "h") & (F.col("n.label") != F.col("h.label")))
         met = met.groupBy(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).agg(F.count("*").alias("n"))
         met = met if tested is None else met.join(tested, ["hub", "node"], "left_anti")
