@@ -6,9 +6,11 @@ prefix, about a quarter of the set. The order puts the corpus's most frequent
 grams last, so passages that many documents quote hardly bring them together.
 
 Documents that meet in a prefix gram are candidates. First each is compared with
-one other, a few times, which already ties large groups of copies together; then
-whatever still stands apart is compared with all others of its grams. The
-comparison is a join with a prefix tree: a document's partners are sorted by their
+a few others, in rounds: members of the group most common among those that share
+its grams. That already ties large groups of copies together. Then
+whatever still stands apart is compared with all others of its grams, unless their
+parity bits (whether an even or odd number of grams fall on each bit) differ in
+more places than the grams of similar sets can. The comparison is a join with a prefix tree: a document's partners are sorted by their
 grams, so that neighbours share a path from the root. Walking along them keeps the overlap
 counted so far at every depth of the path, and a path is left as soon as the
 grams that remain cannot reach the overlap needed.
@@ -33,8 +35,11 @@ GRAM_WORDS = 5
 FREQUENT = 200_000
 FREQUENT_FROM = 20
 FILTER_BITS = 1 << 22
-#: Rounds in which each set is compared with one other before all that are left are.
-STAR_ROUNDS = 3
+#: Rounds in which each set is compared with a few others before all that are left are, and how many.
+STAR_ROUNDS = 2
+STAR_HUBS = 3
+#: Columns of a set's parity bits, 64 in each.
+PARITY = [f"parity{k}" for k in range(8)]
 #: Partners of one document that are compared in one task.
 PARTNERS = 2000
 
@@ -173,6 +178,7 @@ def compare_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (hub, node) that are similar enough."""
+    sets = sets.select("node", "grams")
     hubs = pairs.groupBy("hub").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
     partners = pairs.join(hubs, "hub").select("hub", part, "node").join(sets, "node").select("hub", "part", F.lit(1).alias("role"), "node", "grams")
@@ -182,16 +188,19 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def set_table(texts: DataFrame, words: int) -> DataFrame:
-    """Each node's grams in ascending order, as bytes that sort the same way."""
+    """Each node's parity bits, and its grams in ascending order, as bytes that sort the same way."""
+    width = 64 * len(PARITY)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, n, grams, row in gram_sets(batch.column("text"), words):
                 ends = np.r_[0, np.cumsum(np.bincount(row, minlength=n))].astype(np.int32) * 8
                 data = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(grams.astype(">u8").tobytes())])
-                yield pa.RecordBatch.from_arrays([batch.column("node").slice(first, n), data], names=["node", "grams"])
+                fallen = np.bincount(row * width + (mix64(grams) % np.uint64(width)).view(np.int64), minlength=n * width)
+                parity = np.packbits((fallen & 1).astype(bool)).view(np.int64).reshape(n, -1)
+                yield pa.RecordBatch.from_arrays([batch.column("node").slice(first, n), data, *map(pa.array, parity.T.copy())], names=["node", "grams", *PARITY])
 
-    return texts.select("node", "text").mapInArrow(pack, "node long, grams binary")
+    return texts.select("node", "text").mapInArrow(pack, f"node long, grams binary, {', '.join(f'{c} long' for c in PARITY)}")
 
 
 def still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
@@ -222,20 +231,27 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         size, rest = (lambda t: F.col(f"{t}.size")), (lambda t: F.col(f"{t}.size") - F.col(f"{t}.place"))
         return (100 + percent) * F.least(rest(a), rest(b)) >= percent * (size(a) + size(b))
 
-    # one partner each: every gram offers one of its sets, by chance, and a set takes the one it meets most often
+    # few partners each: every gram offers sets of its most common component, by chance, and a set takes those it meets most often
     apart, links, tested = shared.withColumn("label", F.col("node")), None, None
     for turn in range(STAR_ROUNDS):
-        hubs = apart.groupBy("gram").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "size", "place", "label")).alias("h")).select("gram", "h.*")
+        by_chance = [F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(k)), "node", "size", "place", "label")) for k in range(STAR_HUBS)]
+        common = apart.groupBy("gram", "label").agg(F.count("*").alias("n"), F.array(*by_chance).alias("hubs"))
+        hubs = common.groupBy("gram").agg(F.max_by("hubs", F.struct("n", F.xxhash64("label", F.lit(turn)))).alias("hubs"))
+        hubs = hubs.select("gram", F.posexplode("hubs").alias("choice", "h")).select("gram", "choice", "h.*")
         met = apart.alias("n").join(hubs.alias("h"), "gram").where(may_link("n", "h") & (F.col("n.label") != F.col("h.label")))
-        met = met.groupBy(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).agg(F.count("*").alias("n"))
+        met = met.groupBy(F.col("h.node").alias("hub"), F.col("n.node").alias("node"), "choice").agg(F.count("*").alias("n"))
         met = met if tested is None else met.join(tested, ["hub", "node"], "left_anti")
-        pairs = saved(met.groupBy("node").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub")).select("hub", "node"), "gram-pairs")
+        pairs = saved(met.groupBy("node", "choice").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub")).select("hub", "node").distinct(), "gram-pairs")
         found = saved(linked_pairs(pairs, sets, percent), "gram-links")
         tested = pairs if tested is None else tested.union(pairs)
         links = found if links is None else links.union(found)
         apart = still_apart(shared, connected_components(links))
 
-    rest = apart.alias("n").join(apart.alias("h"), "gram").where((F.col("n.node") > F.col("h.node")) & (F.col("n.label") != F.col("h.label")) & may_link("n", "h"))
+    apart = saved(apart.join(sets.select("node", *PARITY), "node"), "gram-parity")
+    differ = sum(F.bit_count(F.col(f"n.{c}").bitwiseXOR(F.col(f"h.{c}"))) for c in PARITY)
+    sizes = F.col("n.size") + F.col("h.size")
+    near = (100 + percent) * (sizes - differ) >= 2 * percent * sizes
+    rest = apart.alias("n").join(apart.alias("h"), "gram").where((F.col("n.node") > F.col("h.node")) & (F.col("n.label") != F.col("h.label")) & may_link("n", "h") & near)
     rest = rest.select(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).distinct().join(tested, ["hub", "node"], "left_anti")
     links = links.union(linked_pairs(saved(rest, "gram-pairs"), sets, percent))
     labels = saved(connected_components(links), "gram-labels")
