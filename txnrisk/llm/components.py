@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnrisk.llm.tables import saved
 
 
+def fingerprint(edges: DataFrame) -> Row:
+    """Number of distinct edges and the sum of their hashes, bit by bit: the same for the same edges."""
+    return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, label): the smallest node that each node of ``links`` (a, b: long) can reach.
 
@@ -17,6 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     of the longest path, and every round's links are written out.
     """
     edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = fingerprint(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -24,6 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         down = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(down, "a").where("b > m").select("b", "m").union(down).toDF("a", "b").distinct()
         after = saved(smaller.where("a <> b"), "links")
-        if after.count() == edges.count() and not after.exceptAll(edges).take(1):
+        found = fingerprint(after)
+        if found == before:
             return after.select(F.col("a").alias("node"), F.col("b").alias("label")).union(after.select("b", "b").distinct())
-        edges = after
+        edges, before = after, found

@@ -207,7 +207,7 @@ def still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of grams that sets of different components share, with their component."""
     rows = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = rows.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("gram")
-    return saved(rows.join(mixed, "gram"), "gram-rest")
+    return rows.join(mixed, "gram")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = GRAM_WORDS, percent: int = 75) -> DataFrame:
@@ -235,8 +235,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     apart, links, tested = shared.withColumn("label", F.col("node")), None, None
     for turn in range(STAR_ROUNDS):
         by_chance = [F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(k)), "node", "size", "place", "label")) for k in range(STAR_HUBS)]
-        common = apart.groupBy("gram", "label").agg(F.count("*").alias("n"), F.array(*by_chance).alias("hubs"))
-        hubs = common.groupBy("gram").agg(F.max_by("hubs", F.struct("n", F.xxhash64("label", F.lit(turn)))).alias("hubs"))
+        if links is None:  # no components yet
+            hubs = apart.groupBy("gram").agg(F.array(*by_chance).alias("hubs"))
+        else:
+            common = apart.groupBy("gram", "label").agg(F.count("*").alias("n"), F.array(*by_chance).alias("hubs"))
+            hubs = common.groupBy("gram").agg(F.max_by("hubs", F.struct("n", F.xxhash64("label", F.lit(turn)))).alias("hubs"))
         hubs = hubs.select("gram", F.posexplode("hubs").alias("choice", "h")).select("gram", "choice", "h.*")
         met = apart.alias("n").join(hubs.alias("h"), "gram").where(may_link("n", "h") & (F.col("n.label") != F.col("h.label")))
         met = met.groupBy(F.col("h.node").alias("hub"), F.col("n.node").alias("node"), "choice").agg(F.count("*").alias("n"))
@@ -246,8 +249,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         tested = pairs if tested is None else tested.union(pairs)
         links = found if links is None else links.union(found)
         apart = still_apart(shared, connected_components(links))
+        if turn == STAR_ROUNDS - 1:
+            apart = apart.join(sets.select("node", *PARITY), "node")
+        apart = saved(apart, "gram-rest")
 
-    apart = saved(apart.join(sets.select("node", *PARITY), "node"), "gram-parity")
     differ = sum(F.bit_count(F.col(f"n.{c}").bitwiseXOR(F.col(f"h.{c}"))) for c in PARITY)
     sizes = F.col("n.size") + F.col("h.size")
     near = (100 + percent) * (sizes - differ) >= 2 * percent * sizes
