@@ -34,9 +34,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = similar_documents(docs)
-    return without(docs, saved(groups.where("id <> component"), "near-duplicates"))
+    """One row of each group of near duplicates: that with the smallest id, null ids last.
+
+    Ids may repeat or be null, so the rows are numbered, and groups are formed of
+    and named by these numbers.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = similar_documents(rows, "_row").select(F.col("id").alias("_row"), "component")
+    members = groups.join(rows.select("_row", id_order("doc_id").alias("_id")), "_row")
+    first = members.groupBy("component").agg(F.min(F.struct("_id", "_row")).alias("first")).select("first._row")
+    return rows.join(saved(first, "near-duplicates").hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,3 +22,14 @@ def test_odd_rows(spark, sf_small):
     for some in (docs, docs.where("false")):
         for name, stage in corpus_pipeline.STAGES:
             assert stage(spark, some, sf_small).count() <= 3 * len(rows)
+    left = corpus_pipeline.one_of_each_group(spark, docs, sf_small).collect()
+    assert sorted(map(repr, left)) == sorted(map(repr, docs.collect()[:4]))
+
+
+def test_one_row_of_each_group(spark, sf_small):
+    story, other = (" ".join(f"{w}{k}" for k in range(60)) for w in ("story", "other"))
+    kept = [(3, story), (3, other), (None, "no copy of this"), (None, "nor of that one"), (None, "null ids only"), (None, None), (None, None), (7, ""), (7, "")]
+    copies = [(3, story), (5, story + " end"), (None, story), (9, other), (None, "null ids only"), (None, "null ids only")]
+    docs = spark.createDataFrame(copies + kept, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.one_of_each_group(spark, docs, sf_small).collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, kept))
