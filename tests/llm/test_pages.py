@@ -62,6 +62,15 @@ def test_page_without_article_element():
     assert text.startswith("Head\nsome words") and "Two" not in text
 
 
+@pytest.mark.parametrize("longest", [30, 300])
+def test_page_with_a_div_for_each_paragraph(longest):
+    menu = "<div><div><a href=1>One</a></div> <div><a href=2>Two</a></div></div>"
+    lines = ["Head", "some words " * 30, "Short.", "more words " * longest, "Also short.", "last words " * 30, "End."]
+    blocks = "".join(f"<div>{x}</div>" for x in lines)
+    for page in (f"<body>{menu}<div>{blocks}</div>{menu}</body>", f"<body>{menu}{blocks}{menu}</body>"):
+        assert main_text(page) == "\n".join(x.strip() for x in lines)
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<nav>Menu</nav>", "<article", "<!-- only"])
 def test_pages_without_text(page):
     assert main_text(page) == ""

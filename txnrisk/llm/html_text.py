@@ -5,8 +5,8 @@ lines, one per block element, each with its text and its number of tags. Text
 runs high against tags in an article and low in menus and link lists: the ratio
 per line is smoothed with a Gaussian and the lines above a threshold mark the
 content. An article's headings and short lines may fall below it, so the region
-is all of the section that the marked lines stand in, without the parts that
-their element or class names as something else.
+is the smallest section that holds all marked lines and most text, without its lists of links
+and the parts that their element or class names as something else.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,8 +28,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 SECTIONS = frozenset("article main section div td body".split())
 #: Elements that never hold an article's text.
-OTHER_PARTS = frozenset("head nav footer aside form script style noscript template button select textarea iframe object svg canvas menu dialog".split())
-#: Words in a class, id or role that name such parts.
+OTHER_PARTS = frozenset("head nav footer aside script style noscript template button select textarea iframe object svg canvas menu dialog".split())
+#: Words in a class, id or role that name such parts. A form is one too.
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer gdpr login menu modal nav "
     "navbar navigation newsletter notice notices pager pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor "
@@ -36,25 +37,37 @@ OTHER_NAMES = frozenset(
 )
 
 
+@dataclass
+class Part:
+    """A section of the page, or an element whose name speaks against it."""
+
+    tag: str
+    named: bool
+    parent: int
+    size: int = 0
+    links: int = 0
+    link_size: int = 0
+
+
 class PageLines(HTMLParser):
-    """Lines of text outside the other parts, with tags per line and section."""
+    """Lines of text outside the other parts: pieces with their part, and tags per line.
+
+    A part comes after the part that holds it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self.stack: list[tuple[str, bool, int]] = [("", False, 0)]
+        self.lines: list[tuple[list[tuple[int, str]], int]] = []
+        self.parts = [Part("", False, 0)]
+        self.stack: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
         self.open: Counter = Counter()
-        self.text: list[str] = []
+        self.text: list[tuple[int, str]] = []
         self.tags = 0
-        self.sections = 0
 
     def end_line(self) -> None:
         if self.text:
-            text = " ".join("".join(self.text).split())
-            if text:
-                self.lines.append((text, self.tags, self.stack[-1][2]))
-                self.tags = 0
-            self.text = []
+            self.lines.append((self.text, self.tags))
+            self.text, self.tags = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -62,21 +75,24 @@ class PageLines(HTMLParser):
             if self.open["p"] and self.stack[-1][0] == "p":
                 self.close_tag("p")
         self.tags += 1
+        _, other, part, link = self.stack[-1]
         if tag in VOID:
             if tag == "br":
-                self.text.append(" ")
+                self.text.append((part, " "))
             return
-        _, other, section = self.stack[-1]
-        article = self.open["article"] or self.open["main"]
+        other = other or tag in OTHER_PARTS or tag == "header" and not (self.open["article"] or self.open["main"])
         if not other:
-            other = tag in OTHER_PARTS or tag == "header" and not article
-            if not other and tag not in ("html", "body", "main"):
+            named = tag == "form"
+            if tag not in ("html", "body", "main"):
                 names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-                other = bool(names) and not OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-        if tag in SECTIONS and not article:
-            self.sections += 1
-            section = self.sections
-        self.stack.append((tag, other, section))
+                named = named or bool(names) and not OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+            if named or tag in SECTIONS:
+                self.parts.append(Part(tag, named, part))
+                part = len(self.parts) - 1
+            if tag == "a" and any(k == "href" for k, _ in attrs):
+                self.parts[part].links += 1
+                link = True
+        self.stack.append((tag, other, part, link))
         self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
@@ -95,8 +111,52 @@ class PageLines(HTMLParser):
             self.close_tag(tag)
 
     def handle_data(self, data):
-        if not self.stack[-1][1]:
-            self.text.append(data)
+        _, other, part, link = self.stack[-1]
+        if not other:
+            self.text.append((part, data))
+            size = len(data.strip())
+            self.parts[part].size += size
+            self.parts[part].link_size += size * link
+
+
+def with_inner(parts: list[Part], own: list[int]) -> list[int]:
+    """Each part's count with those of the parts inside it."""
+    total = list(own)
+    for k in range(len(parts) - 1, 0, -1):
+        total[parts[k].parent] += total[k]
+    return total
+
+
+def discarded_parts(parts: list[Part]) -> list[bool]:
+    """Parts that are named as something else, or stand in one."""
+    gone = [False] * len(parts)
+    for k, p in enumerate(parts[1:], 1):
+        gone[k] = gone[p.parent] or p.named
+    return gone
+
+
+def region_parts(parts: list[Part], gone: list[bool], lines: list[int], marked: list[int]) -> list[bool]:
+    """Parts of the smallest section that holds all marked lines, without lists of links.
+
+    Lines are counted per part. One long paragraph in an element of its own may be
+    the only marked line, so the section also has several lines and most of the text
+    outside links. An article is taken as a whole.
+    """
+    sizes, links, link_sizes = (with_inner(parts, [0 if out else getattr(p, c) for p, out in zip(parts, gone)]) for c in ("size", "links", "link_size"))
+    lines, inner = with_inner(parts, lines), with_inner(parts, marked)
+    plain = [a - b for a, b in zip(sizes, link_sizes)]
+    region = max((k for k, n in enumerate(inner) if n == inner[0] and lines[k] > 1 and 2 * plain[k] > plain[0]), default=0)
+    k = region
+    while k:
+        if parts[k].tag in ("article", "main"):
+            region = k
+        k = parts[k].parent
+    whole, chosen = [False] * len(parts), [False] * len(parts)
+    for k, p in enumerate(parts):
+        whole[k] = p.tag in ("article", "main") or whole[p.parent]
+        menu = not inner[k] and not whole[k] and links[k] > 1 and 2 * link_sizes[k] > sizes[k]
+        chosen[k] = k == region or chosen[p.parent] and not menu
+    return chosen
 
 
 def content_lines(ratios: np.ndarray, sigma: float, share: float) -> np.ndarray:
@@ -124,11 +184,24 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 1.0) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    gone = discarded_parts(page.parts)
+    lines, tags = [], 0
+    for pieces, more in page.lines:
+        tags += more
+        pieces = [(part, data) for part, data in pieces if not gone[part]]
+        text = " ".join("".join(data for _, data in pieces).split())
+        if text:
+            lines.append((text, tags, pieces[0][0]))
+            tags = 0
+    if not lines:
         return ""
-    ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in page.lines])
-    chosen = {page.lines[k][2] for k in np.flatnonzero(content_lines(ratios, sigma, share))}
-    return "\n".join(text for text, _, section in page.lines if section in chosen)
+    held, marked = [0] * len(page.parts), [0] * len(page.parts)
+    for _, _, part in lines:
+        held[part] += 1
+    for k in np.flatnonzero(content_lines(np.array([len(text) / max(tags, 1) for text, tags, _ in lines]), sigma, share)):
+        marked[lines[k][2]] += 1
+    chosen = region_parts(page.parts, gone, held, marked)
+    return "\n".join(text for text, _, part in lines if chosen[part])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
