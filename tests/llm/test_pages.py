@@ -71,6 +71,19 @@ def test_page_with_a_div_for_each_paragraph(longest):
         assert main_text(page) == "\n".join(x.strip() for x in lines)
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', 'article class="post comments-open"', "form id=page", 'section class="no-share"'])
+def test_names_do_not_discard_the_article(wrapper):
+    text = "<h1>Head</h1><p>" + "some words " * 30 + "</p><p>Short.</p><div class=share>Tell your friends</div>"
+    beside = "<div class=sidebar><p>What others read on this site today</p></div>"
+    page = f"<body>{beside}<{wrapper}>{text}</{wrapper.split()[0]}>{beside}</body>"
+    assert main_text(page) == "Head\n" + ("some words " * 30).strip() + "\nShort."
+
+
+def test_long_comments_beside_an_article():
+    comments = "<div class=comments>" + "<p>" + "an opinion " * 50 + "</p></div>"
+    assert main_text(f"<article><p>{'some words ' * 30}</p></article>{comments}") == ("some words " * 30).strip()
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<nav>Menu</nav>", "<article", "<!-- only"])
 def test_pages_without_text(page):
     assert main_text(page) == ""

@@ -6,7 +6,9 @@ runs high against tags in an article and low in menus and link lists: the ratio
 per line is smoothed with a Gaussian and the lines above a threshold mark the
 content. An article's headings and short lines may fall below it, so the region
 is the smallest section that holds all marked lines and most text, without its lists of links
-and the parts that their element or class names as something else.
+and the parts that their element or class names as something else. Class names
+also say what stands beside an article ("has-sidebar"), so they never discard the
+article itself or the bulk of the text.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins
 SECTIONS = frozenset("article main section div td body".split())
 #: Elements that never hold an article's text.
 OTHER_PARTS = frozenset("head nav footer aside script style noscript template button select textarea iframe object svg canvas menu dialog".split())
-#: Words in a class, id or role that name such parts. A form is one too.
+#: Words in a class, id or role that name such parts. A form is one too, unless it wraps the page.
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer gdpr login menu modal nav "
     "navbar navigation newsletter notice notices pager pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor "
@@ -128,10 +130,39 @@ def with_inner(parts: list[Part], own: list[int]) -> list[int]:
 
 
 def discarded_parts(parts: list[Part]) -> list[bool]:
-    """Parts that are named as something else, or stand in one."""
+    """Parts that are named as something else, or stand in one.
+
+    The largest article, and what it stands in, always stays. Inside it, or on the
+    whole page if there is none, a named part also stays if it has more text than
+    stands around it and at least half as much as the larger parts that stay.
+    """
+    if not any(p.named for p in parts):
+        return [False] * len(parts)
+    sizes = with_inner(parts, [p.size for p in parts])
+    core = 0
+    for tag in ("main", "article"):
+        core = max((k for k, p in enumerate(parts) if p.tag == tag and sizes[k]), key=sizes.__getitem__, default=core)
+    stays, k = {core}, core
+    while k:
+        k = parts[k].parent
+        stays.add(k)
+    # text outside named parts counts for the named part, or the core, that holds it
+    inside, holder, free = [k == core for k in range(len(parts))], list(range(len(parts))), [p.size for p in parts]
+    for k, p in enumerate(parts[1:], 1):
+        inside[k] = inside[k] or inside[p.parent]
+        if not p.named and k != core:
+            holder[k] = holder[p.parent]
+            free[holder[k]] += p.size
+    around, kept = {core: free[core]}, free[core]
+    for k in sorted((k for k, p in enumerate(parts) if p.named and inside[k] and k != core), key=lambda k: (-sizes[k], k)):
+        outer = around.get(holder[parts[k].parent])
+        if outer is not None and sizes[k] > outer and 2 * sizes[k] > kept:
+            stays.add(k)
+            around[k] = outer + free[k]
+            kept += free[k]
     gone = [False] * len(parts)
     for k, p in enumerate(parts[1:], 1):
-        gone[k] = gone[p.parent] or p.named
+        gone[k] = gone[p.parent] or p.named and k not in stays
     return gone
 
 
