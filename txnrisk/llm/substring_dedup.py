@@ -1,8 +1,11 @@
 """Remove passages of words that an earlier document already has.
 
-The corpus is parsed relative to itself. The texts that may repeat are dealt by
-content over reference blocks, so that a passage is factored against every block
-that could hold it and no other. In a block, documents come in the order of
+Stretches that equal an earlier one as a whole, and so nearly all of an exact copy,
+are found by hashes of their content, which are far less to shuffle than the text.
+Only the edges of repeats, where equal and different words meet, are parsed
+relative to the corpus. These fragments are dealt by content over reference
+blocks, so that each is factored against every block that could hold it and no
+other. In a block, documents come in the order of
 their ids and each is factored greedily: at each place the longest factor that
 the indexed texts so far contain, else one new word, which enters the index. A
 factor of at least a window's length is a repeated passage; the next look-up
