@@ -54,3 +54,11 @@ def test_unseen_words_fall_back_to_n_grams(spark):
     model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert isinstance(model, LanguageModel)
     assert model.predict(["Schnur", "QUITO", "schlau quien schule", "?"])[0] == ["de", "es", "de", "und"]
+
+
+def test_rare_language_is_learned_from_a_large_table(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(3000)] + [(3000 + i, "der hund und die katze", "de") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs, rows=20, least=10)
+    assert model.languages == ["de", "en"]
+    assert model.predict(["die katze", "the cat"])[0] == ["de", "en"]

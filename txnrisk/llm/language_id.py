@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import RangeHashes, concat_ranges, mix64
-from txnrisk.llm.sampling import hash_sample, held_out
+from txnrisk.llm.sampling import held_out
 from txnrisk.sources.tables import read_table
 
 #: Documents to fit on, over all languages.
 FIT_ROWS = 5_000
+#: Documents that each language has in the fit at least, if there are as many.
+LANGUAGE_ROWS = 1_000
 #: Most frequent entries kept for words and for each n-gram size.
 MAX_ENTRIES = 100_000
 #: Character n-gram sizes in the order of the backoff; size 0 stands for whole words.
@@ -104,10 +106,21 @@ class LanguageModel:
         return [self.languages[k] if known else "und" for k, known in zip(best, has_letter)], np.where(has_letter, chance, 0.0)
 
 
-def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows: int = FIT_ROWS) -> LanguageModel:
-    """Fit on about ``rows`` documents with a language that are not held out."""
+def language_sample(docs: DataFrame, rows: int, least: int) -> DataFrame:
+    """About ``rows`` rows of ``docs`` (id, lang, text), evenly over all ids, and more of languages that would have under ``least``."""
+    counts = {lang: n for lang, n in docs.groupBy("lang").count().collect()}
+    total = sum(counts.values())
+    if total <= rows:
+        return docs
+    limits = [(lang, int((1 << 30) * min(1, max(rows / total, least / n)))) for lang, n in counts.items()]
+    part = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30))
+    return docs.join(F.broadcast(docs.sparkSession.createDataFrame(limits, "lang string, below long")), "lang").where(part < F.col("below"))
+
+
+def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", rows: int = FIT_ROWS, least: int = LANGUAGE_ROWS) -> LanguageModel:
+    """Fit on about ``rows`` documents with a language that are not held out, and ``least`` of rare languages."""
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~held_out(id_col))
-    sample = hash_sample(known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")), "id", rows).select("lang", "text")
+    sample = language_sample(known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")), rows, least).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
