@@ -41,3 +41,12 @@ def test_odd_rows(spark):
     assert nearest_neighbours(df.where("vec_id = 201"), df).count() == 0
     assert nearest_neighbours(df, df.where(F.lit(False))).count() == 0
     assert nearest_neighbours(df.where("vec_id in (1, 2)"), df.where("vec_id = 1")).count() == 1
+
+
+def test_equal_scores_at_the_cut_go_to_the_smaller_id(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, [1.0, 0.0, *map(float, rng.integers(-50, 50, 2))]) for i in rng.permutation(300).tolist()]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = spark.createDataFrame([(1000, [1.0, 0.0, 0.0, 0.0])], vectors.schema)
+    got = nearest_neighbours(vectors, asked, k=5, share=1.0).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [0, 1, 2, 3, 4]

@@ -104,18 +104,23 @@ def fit_index(vectors: DataFrame, centroids: int = CENTROIDS, rows: int = FIT_RO
 
 
 def rank_block(queries: pd.DataFrame, entries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The best ``k`` visited entries of a block for each query of a block."""
+    """The best ``k`` visited entries of a block for each query of a block; equal scores go to the smaller id."""
+    entries = entries.iloc[np.argsort([ids[0] for ids in entries["ids"]])].reset_index(drop=True)
     asked, found = np.array(queries["vector"].tolist(), float), np.array(entries["vector"].tolist(), float)
     visited = np.unpackbits(np.array([np.frombuffer(c, np.uint8) for c in queries["cells"]]), axis=1).view(bool)
     scores = np.full((len(asked), len(found)), -np.inf)
     for cell, at in entries.groupby("cell").indices.items():
         who = np.flatnonzero(visited[:, cell])
         scores[np.ix_(who, at)] = asked[who] @ found[at].T
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :k] if len(found) <= k else np.argpartition(-scores, k - 1, axis=1)[:, :k]
-    row = np.repeat(np.arange(len(asked)), best.shape[1])
-    best, score = best.ravel(), scores[row, best.ravel()]
-    keep = np.isfinite(score)
-    return pd.DataFrame({"query_id": queries["id"].to_numpy()[row[keep]], "ids": entries["ids"].to_numpy()[best[keep]], "score": score[keep]})
+    chosen = np.isfinite(scores)
+    if len(found) > k:
+        cut = np.partition(scores, len(found) - k, axis=1)[:, len(found) - k, None]
+        chosen &= scores >= cut
+        for row in np.flatnonzero(chosen.sum(axis=1) > k):
+            equal = np.flatnonzero(chosen[row] & (scores[row] == cut[row]))
+            chosen[row, equal[len(equal) - (chosen[row].sum() - k) :]] = False
+    row, best = np.nonzero(chosen)
+    return pd.DataFrame({"query_id": queries["id"].to_numpy()[row], "ids": entries["ids"].to_numpy()[best], "score": scores[row, best]})
 
 
 def nearest_neighbours(df: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", share: float = SHARE) -> DataFrame:
