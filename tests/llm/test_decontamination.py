@@ -56,7 +56,7 @@ def test_invented_texts(spark):
 
 
 def test_proximity(spark):
-    docs = spark.createDataFrame([(1, 0, "red fox over lazy dogs the quick"), (2, 0, "red cat")], "id long, tag int, text string")
+    docs = spark.createDataFrame([(1, 0, "red fox over lazy dogs the quick"), (2, 0, "red cat")], "id long, tag long, text string")
     items = spark.createDataFrame([(9, "the quick red fox over")], "item_id long, text string")
     assert find_phrases(docs, items)[0].count() == 0
     near = find_phrases(docs, items, proximity=True)[0].collect()

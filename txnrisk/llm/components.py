@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnrisk.llm.tables import saved
+from txnrisk.llm.tables import forget, saved
 
 
 def fingerprint(edges: DataFrame) -> Row:
@@ -31,6 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = larger.join(down, "a").where("b > m").select("b", "m").union(down).toDF("a", "b").distinct()
         after = saved(smaller.where("a <> b"), "links")
         found = fingerprint(after)
+        forget(edges)
         if found == before:
             return after.select(F.col("a").alias("node"), F.col("b").alias("label")).union(after.select("b", "b").distinct())
         edges, before = after, found

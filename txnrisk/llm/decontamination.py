@@ -96,11 +96,11 @@ def count_words(docs: DataFrame, bits: np.ndarray) -> DataFrame:
                 found.append(codes[passing(codes, shared.value)])
             values, counts = np.unique(np.concatenate(found), return_counts=True)
             sizes = np.concatenate(sizes) if sizes else np.zeros(0, np.int64)
-            none = [pa.nulls(len(values), pa.int64()), pa.nulls(len(values), pa.int32())]
+            none = [pa.nulls(len(values), pa.int64())] * 2
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("tag"), pa.nulls(len(sizes), pa.int64()), pa.array(sizes)], names=["id", "tag", "code", "n"])
             yield pa.RecordBatch.from_arrays([*none, pa.array(values.view(np.int64)), pa.array(counts)], names=["id", "tag", "code", "n"])
 
-    return docs.mapInArrow(count, "id long, tag int, code long, n long")
+    return docs.mapInArrow(count, "id long, tag long, code long, n long")
 
 
 def index_postings(docs: DataFrame, bits: np.ndarray, phrase: int) -> DataFrame:
@@ -119,7 +119,7 @@ def index_postings(docs: DataFrame, bits: np.ndarray, phrase: int) -> DataFrame:
                     names=["code", "id", "tag", "position", "around"],
                 )
 
-    return docs.mapInArrow(post, "code long, id long, tag int, position long, around binary")
+    return docs.mapInArrow(post, "code long, id long, tag long, position long, around binary")
 
 
 def compare_neighbours(batches: Iterator[pa.RecordBatch], phrase: int, proximity: bool) -> Iterator[pa.RecordBatch]:
@@ -166,7 +166,7 @@ def find_phrases(docs: DataFrame, items: DataFrame, phrase: int = PHRASE, proxim
     anchors = saved(words.join(chosen, ["part", "place"]), "benchmark-rare-words")
     postings = saved(index_postings(docs, word_filter(anchors), phrase), "postings")
     pairs = postings.join(anchors.select("code", "item", "n_words", "near"), "code")
-    matches = pairs.mapInArrow(lambda it: compare_neighbours(it, phrase, proximity), "id long, tag int, item string, start long, n long, exact boolean")
+    matches = pairs.mapInArrow(lambda it: compare_neighbours(it, phrase, proximity), "id long, tag long, item string, start long, n long, exact boolean")
     return matches, counted.where("code is null").select("id", "tag", "n")
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import LOWER, NOT_SPACE, RangeHashes, concat_ranges, mix64, text_slices, word_bounds, word_codes
 from txnrisk.llm.components import connected_components
-from txnrisk.llm.tables import LAST_ID, id_order, saved, text_tag
+from txnrisk.llm.tables import LAST_ID, forget, id_order, saved, text_tag
 from txnrisk.sources.tables import read_table
 
 GRAM_WORDS = 5
@@ -112,11 +112,11 @@ def prefix_rows(texts: DataFrame, frequent: np.ndarray, words: int, percent: int
                 owner = row[pick]
                 place = concat_ranges(np.zeros(n, np.int64), prefix).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(len(pick), pa.int64()), pa.nulls(len(pick), pa.int32()), pa.array(nodes[owner].view(np.int64)), pa.array(sizes[owner]), pa.array(grams[pick].view(np.int64)), pa.array(place)],
+                    [pa.nulls(len(pick), pa.int64()), pa.nulls(len(pick), pa.int64()), pa.array(nodes[owner].view(np.int64)), pa.array(sizes[owner]), pa.array(grams[pick].view(np.int64)), pa.array(place)],
                     names=["id", "tag", "node", "size", "gram", "place"],
                 )
 
-    return texts.mapInArrow(cut, "id long, tag int, node long, size long, gram long, place int")
+    return texts.mapInArrow(cut, "id long, tag long, node long, size long, gram long, place int")
 
 
 def split_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,11 +188,19 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def set_table(texts: DataFrame, words: int) -> DataFrame:
-    """Each node's parity bits, and its grams in ascending order, as bytes that sort the same way."""
+    """Each node's parity bits, and its grams in ascending order, as bytes that sort the same way.
+
+    Repeated rows of ``texts`` stand in one partition, where all but one are left out.
+    """
     width = 64 * len(PARITY)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.int64)
         for batch in batches:
+            nodes, at = np.unique(batch.column("node").to_numpy(), return_index=True)
+            fresh = ~np.isin(nodes, seen)
+            seen = np.r_[seen, nodes[fresh]]
+            batch = batch.take(pa.array(np.sort(at[fresh])))
             for first, n, grams, row in gram_sets(batch.column("text"), words):
                 ends = np.r_[0, np.cumsum(np.bincount(row, minlength=n))].astype(np.int32) * 8
                 data = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(grams.astype(">u8").tobytes())])
@@ -221,18 +229,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = prefix_rows(texts, frequent_grams(texts, words), words, percent)
     whole = F.when(F.col("gram").isNull(), F.col("node")).otherwise(F.col("gram"))
     held = rows.withColumn("key", whole).repartition("key").sortWithinPartitions("gram")
-    found = saved(held.mapInArrow(split_rows, "id long, tag int, node long, size long, gram long, place int"), "grams")
-    own, shared = found.where("gram is null"), found.where("gram is not null").select("gram", "node", "size", "place")
+    grams = saved(held.mapInArrow(split_rows, "id long, tag long, node long, size long, gram long, place int"), "grams")
+    own, shared = grams.where("gram is null"), grams.where("gram is not null").select("gram", "node", "size", "place")
 
     first = own.groupBy("node").agg(F.min(F.struct("id", "tag")).alias("at")).join(shared.select("node").distinct(), "node").select("at.*", "node")
-    sets = saved(set_table(texts.join(first.hint("shuffle_hash"), ["id", "tag"]), words).dropDuplicates(["node"]), "gram-sets")
+    sets = saved(set_table(texts.join(first.hint("shuffle_hash"), ["id", "tag"]), words), "gram-sets")
 
     def may_link(a: str, b: str):
         size, rest = (lambda t: F.col(f"{t}.size")), (lambda t: F.col(f"{t}.size") - F.col(f"{t}.place"))
         return (100 + percent) * F.least(rest(a), rest(b)) >= percent * (size(a) + size(b))
 
     # few partners each: every gram offers sets of its most common component, by chance, and a set takes those it meets most often
-    apart, links, tested = shared.withColumn("label", F.col("node")), None, None
+    apart, links, tested, written = shared.withColumn("label", F.col("node")), None, None, []
     for turn in range(STAR_ROUNDS):
         by_chance = [F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(k)), "node", "size", "place", "label")) for k in range(STAR_HUBS)]
         if links is None:  # no components yet
@@ -248,22 +256,34 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         found = saved(linked_pairs(pairs, sets, percent), "gram-links")
         tested = pairs if tested is None else tested.union(pairs)
         links = found if links is None else links.union(found)
-        apart = still_apart(shared, connected_components(links))
+        labels = connected_components(links)
+        rest = still_apart(shared, labels)
         if turn == STAR_ROUNDS - 1:
-            apart = apart.join(sets.select("node", *PARITY), "node")
-        apart = saved(apart, "gram-rest")
+            rest = rest.join(sets.select("node", *PARITY), "node")
+        written += [pairs, found]
+        rest = saved(rest, "gram-rest")
+        if turn:
+            forget(apart)
+        apart = rest
 
     differ = sum(F.bit_count(F.col(f"n.{c}").bitwiseXOR(F.col(f"h.{c}"))) for c in PARITY)
     sizes = F.col("n.size") + F.col("h.size")
     near = (100 + percent) * (sizes - differ) >= 2 * percent * sizes
     rest = apart.alias("n").join(apart.alias("h"), "gram").where((F.col("n.node") > F.col("h.node")) & (F.col("n.label") != F.col("h.label")) & may_link("n", "h") & near)
     rest = rest.select(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).distinct().join(tested, ["hub", "node"], "left_anti")
-    links = links.union(linked_pairs(saved(rest, "gram-pairs"), sets, percent))
-    labels = saved(connected_components(links), "gram-labels")
+    pairs = saved(rest, "gram-pairs")
+    forget(apart)
+    found = saved(linked_pairs(pairs, sets, percent), "gram-links")
+    forget(sets, pairs)
+    labels = connected_components(links.union(found))
+    forget(*written, found)
 
     grouped = own.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = grouped.where("size > 0").groupBy("label").agg(F.min("id").alias("least"))
-    return grouped.join(least, "label", "left").select("id", "tag", F.col("size").alias("n_grams"), F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("id")).alias("component"))
+    component = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("id"))
+    groups = saved(grouped.join(least, "label", "left").select("id", "tag", F.col("size").alias("n_grams"), component.alias("component")), "gram-groups")
+    forget(grams)
+    return groups
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,10 +42,10 @@ from txnrisk.llm.arrays import (
 )
 from txnrisk.llm.tables import id_order, saved, text_tag
 
-GROUP = "seed long, content long, id long, tag int, start long, n int, done boolean"
-GROUP_TYPES = {"seed": np.int64, "content": np.int64, "id": np.int64, "tag": np.int32, "start": np.int64, "n": np.int32, "done": np.bool_}
-FRAGMENT = "seed long, id long, tag int, start long, n int, symbols binary"
-SPAN = "id long, tag int, start long, n int"
+GROUP = "seed long, content long, id long, tag long, start long, n int, done boolean"
+GROUP_TYPES = {"seed": np.int64, "content": np.int64, "id": np.int64, "tag": np.int64, "start": np.int64, "n": np.int32, "done": np.bool_}
+FRAGMENT = "seed long, id long, tag long, start long, n int, symbols binary"
+SPAN = "id long, tag long, start long, n int"
 #: Longest group in windows; longer ones, as in a word repeated over and over, are cut.
 #: Groups that may repeat within themselves are cut into single windows if that counts.
 GROUP_WINDOWS = 128

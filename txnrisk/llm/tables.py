@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +11,37 @@ from txnrisk.session import run_dir
 
 #: Place of rows without an id in the order of ids: after all others.
 LAST_ID = (1 << 63) - 1
+#: Lets Spark delete the shuffle files of a query as soon as it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder that all executors share and read it back.
 
     This cuts the lineage: a lost executor costs a read, not the work before it.
+    Nothing reads the shuffle files behind the table again, so they go at once.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def forget(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` returned, once nothing will read them again."""
+    for table in tables:
+        sc = table.sparkSession.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def id_order(column: str) -> Column:
@@ -27,4 +50,4 @@ def id_order(column: str) -> Column:
 
 def text_tag(column: str) -> Column:
     """Tells rows apart that share an id but not their text."""
-    return F.hash(F.coalesce(F.col(column), F.lit("")))
+    return F.xxhash64(F.coalesce(F.col(column), F.lit("")))
