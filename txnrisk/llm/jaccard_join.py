@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import LOWER, NOT_SPACE, RangeHashes, concat_ranges, mix64, text_slices, word_bounds, word_codes
@@ -40,6 +40,8 @@ STAR_ROUNDS = 2
 STAR_HUBS = 3
 #: Columns of a set's parity bits, 64 in each.
 PARITY = [f"parity{k}" for k in range(8)]
+#: Bytes of a gram's hash that a set keeps.
+GRAM_BYTES = 6
 #: Partners of one document that are compared in one task.
 PARTNERS = 2000
 
@@ -140,6 +142,17 @@ def split_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = (batch.slice(len(values) - 1), given)
 
 
+def pack_grams(grams: np.ndarray) -> bytes:
+    """The first bytes of each hash, in an order of bytes that sorts like the numbers."""
+    return grams.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES].tobytes()
+
+
+def unpack_grams(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // GRAM_BYTES, 8), np.uint8)
+    whole[:, :GRAM_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, GRAM_BYTES)
+    return whole.view(">u8").ravel().astype(np.uint64)
+
+
 def compare_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links among rows sorted by hub, part, role and grams: the hub's own set first, then its partners'.
 
@@ -152,7 +165,7 @@ def compare_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
     for batch in batches:
         links = []
         for hub, node, data in zip(*(batch.column(c).to_pylist() for c in ("hub", "node", "grams"))):
-            grams = np.frombuffer(data, ">u8").astype(np.uint64)
+            grams = unpack_grams(data)
             if hub == node:
                 own, path, known = grams, grams[:0], 0
                 continue
@@ -176,19 +189,33 @@ def compare_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
+def similar_parity(a: str, b: str, percent: int) -> Column:
+    """Whether the parity bits of two sets differ in no more places than similar sets can."""
+    differ = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in PARITY)
+    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    return (100 + percent) * (sizes - differ) >= 2 * percent * sizes
+
+
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (hub, node) that are similar enough."""
-    sets = sets.select("node", "grams")
+    """The pairs (hub, node) that are similar enough. Only sets whose parity bits allow it are fetched."""
+    bits = sets.select("node", "size", *PARITY)
+    pairs = pairs.join(bits.alias("h"), F.col("hub") == F.col("h.node")).join(bits.alias("n"), pairs["node"] == F.col("n.node"))
+    pairs = saved(pairs.where(similar_parity("n", "h", percent)).select("hub", "n.node"), "gram-pairs")
     hubs = pairs.groupBy("hub").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
-    partners = pairs.join(hubs, "hub").select("hub", part, "node").join(sets, "node").select("hub", "part", F.lit(1).alias("role"), "node", "grams")
-    own = hubs.select("hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(sets, F.col("hub") == F.col("node"))
-    rows = own.select("hub", "part", F.lit(0).alias("role"), "node", "grams").union(partners)
-    return rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "role", "grams").mapInArrow(lambda it: compare_sets(it, percent), "a long, b long")
+    partners = pairs.join(hubs, "hub").select("hub", part, F.lit(1).alias("role"), "node")
+    own = hubs.select("hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("role"), F.col("hub").alias("node"))
+    rows = own.union(partners).join(sets.select("node", "grams"), "node").select("hub", "part", "role", "node", "grams")
+    links = saved(
+        rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "role", "grams").mapInArrow(lambda it: compare_sets(it, percent), "a long, b long"),
+        "gram-links",
+    )
+    forget(pairs)
+    return links
 
 
 def set_table(texts: DataFrame, words: int) -> DataFrame:
-    """Each node's parity bits, and its grams in ascending order, as bytes that sort the same way.
+    """Each node's size and parity bits, and its grams in ascending order, as bytes that sort the same way.
 
     Repeated rows of ``texts`` stand in one partition, where all but one are left out.
     """
@@ -202,13 +229,14 @@ def set_table(texts: DataFrame, words: int) -> DataFrame:
             seen = np.r_[seen, nodes[fresh]]
             batch = batch.take(pa.array(np.sort(at[fresh])))
             for first, n, grams, row in gram_sets(batch.column("text"), words):
-                ends = np.r_[0, np.cumsum(np.bincount(row, minlength=n))].astype(np.int32) * 8
-                data = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(grams.astype(">u8").tobytes())])
+                sizes = np.bincount(row, minlength=n)
+                ends = np.r_[0, np.cumsum(sizes)].astype(np.int32) * GRAM_BYTES
+                data = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(pack_grams(grams))])
                 fallen = np.bincount(row * width + (mix64(grams) % np.uint64(width)).view(np.int64), minlength=n * width)
                 parity = np.packbits((fallen & 1).astype(bool)).view(np.int64).reshape(n, -1)
-                yield pa.RecordBatch.from_arrays([batch.column("node").slice(first, n), data, *map(pa.array, parity.T.copy())], names=["node", "grams", *PARITY])
+                yield pa.RecordBatch.from_arrays([batch.column("node").slice(first, n), pa.array(sizes), data, *map(pa.array, parity.T.copy())], names=["node", "size", "grams", *PARITY])
 
-    return texts.select("node", "text").mapInArrow(pack, f"node long, grams binary, {', '.join(f'{c} long' for c in PARITY)}")
+    return texts.select("node", "text").mapInArrow(pack, f"node long, size long, grams binary, {', '.join(f'{c} long' for c in PARITY)}")
 
 
 def still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
@@ -253,7 +281,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         met = met.groupBy(F.col("h.node").alias("hub"), F.col("n.node").alias("node"), "choice").agg(F.count("*").alias("n"))
         met = met if tested is None else met.join(tested, ["hub", "node"], "left_anti")
         pairs = saved(met.groupBy("node", "choice").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub")).select("hub", "node").distinct(), "gram-pairs")
-        found = saved(linked_pairs(pairs, sets, percent), "gram-links")
+        found = linked_pairs(pairs, sets, percent)
         tested = pairs if tested is None else tested.union(pairs)
         links = found if links is None else links.union(found)
         labels = connected_components(links)
@@ -266,14 +294,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             forget(apart)
         apart = rest
 
-    differ = sum(F.bit_count(F.col(f"n.{c}").bitwiseXOR(F.col(f"h.{c}"))) for c in PARITY)
-    sizes = F.col("n.size") + F.col("h.size")
-    near = (100 + percent) * (sizes - differ) >= 2 * percent * sizes
-    rest = apart.alias("n").join(apart.alias("h"), "gram").where((F.col("n.node") > F.col("h.node")) & (F.col("n.label") != F.col("h.label")) & may_link("n", "h") & near)
+    rest = apart.alias("n").join(apart.alias("h"), "gram").where((F.col("n.node") > F.col("h.node")) & (F.col("n.label") != F.col("h.label")) & may_link("n", "h") & similar_parity("n", "h", percent))
     rest = rest.select(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).distinct().join(tested, ["hub", "node"], "left_anti")
     pairs = saved(rest, "gram-pairs")
     forget(apart)
-    found = saved(linked_pairs(pairs, sets, percent), "gram-links")
+    found = linked_pairs(pairs, sets, percent)
     forget(sets, pairs)
     labels = connected_components(links.union(found))
     forget(*written, found)
