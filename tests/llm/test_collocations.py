@@ -38,7 +38,7 @@ def expected(docs, least=10, top=2000):
     return sorted(out)
 
 
-@pytest.mark.parametrize("size", [2_000_000, 60])
+@pytest.mark.parametrize("size", [1_000_000, 60])
 def test_same_as_counting(spark, monkeypatch, size):
     monkeypatch.setattr(collocations, "SHARD_WORDS", size)
     rng = random.Random(size)

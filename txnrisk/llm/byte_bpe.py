@@ -17,6 +17,7 @@ from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ MULTILINGUAL = "byte_bpe_multi_50k.tiktoken"
 BUCKET_KEYS = 2
 #: Merged pieces that a task remembers.
 REMEMBERED = 200_000
+#: Ids that are decoded at once, if no row has more.
+DECODED = 1 << 18
 
 
 @lru_cache(maxsize=2)
@@ -113,10 +116,12 @@ class Vocabulary:
         self.hash = PerfectHash.over(keys)
         self.slot_entry = np.zeros(len(ids), np.int64)
         self.slot_entry[self.hash.find(keys)] = np.arange(len(ids))
-        self.ids, self.merged = ids, {}
+        self.ids, self.merged, self.earlier = ids, {}, {}
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        self.byte_pairs = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)])
 
     def __reduce__(self):
-        return rebuilt, (self.__dict__ | {"merged": {}},)
+        return rebuilt, (self.__dict__ | {"merged": {}, "earlier": {}},)
 
     def whole(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Id of each piece that is an entry, else -1."""
@@ -128,39 +133,54 @@ class Vocabulary:
         same[np.repeat(at, sizes[at])[~equal]] = False
         return np.where(same, self.ids[entry], -1)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of a piece that is no entry: join the pair of lowest rank, the first of equals, until none is left."""
-        found = self.merged.get(piece)
-        if found is not None:
-            return found
-        ranks, n = self.ranks, len(piece)
-        ends, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the part that starts here; 0: joined to an earlier one
+    def merge(self, piece: bytes, ids: list[int], pairs: list[int]) -> list[int]:
+        """Ids of a piece that is no entry: join the pair of lowest rank, the first of equals, until none is left.
 
-        def pair(start: int):
-            middle = ends[start]
-            return ranks.get(piece[start : ends[middle]]) if middle < n else None
-
-        heap = [(r, at, ends[ends[at]]) for at in range(n - 1) if (r := pair(at)) is not None]
+        ``ids`` has each byte's id and ``pairs`` the rank of each byte with the next (-1 if it is no entry).
+        """
+        rank, n = self.ranks.get, len(piece)
+        ends, before = list(range(1, n + 2)), list(range(-1, n))  # of the part that starts here
+        heap = [r * n + at for at, r in enumerate(pairs) if r >= 0]
         heapq.heapify(heap)
         while heap:
-            _, at, end = heapq.heappop(heap)
-            middle = ends[at]
-            if not middle or middle >= n or ends[middle] != end:
+            r, at = divmod(heapq.heappop(heap), n)
+            if pairs[at] != r:
                 continue  # one of the parts has changed since
-            ends[at], ends[middle] = end, 0
-            if end < n:
-                before[end] = at
-            for start in (before[at], at):
-                if start >= 0 and (r := pair(start)) is not None:
-                    heapq.heappush(heap, (r, start, ends[ends[start]]))
-        ids, at = [], 0
+            middle = ends[at]
+            end = ends[middle]
+            ids[at], ends[at], before[end], pairs[middle], pairs[at] = r, end, at, -1, -1
+            if end < n and (r := rank(piece[at : ends[end]], -1)) >= 0:
+                pairs[at] = r
+                heapq.heappush(heap, r * n + at)
+            at = before[at]
+            if at >= 0:
+                pairs[at] = r = rank(piece[at:end], -1)
+                if r >= 0:
+                    heapq.heappush(heap, r * n + at)
+        parts, at = [], 0
         while at < n:
-            ids.append(ranks[piece[at : ends[at]]])
+            parts.append(ids[at])
             at = ends[at]
-        if len(self.merged) >= REMEMBERED:
-            self.merged.clear()
-        self.merged[piece] = ids
-        return ids
+        return parts
+
+    def merge_all(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[list[int]]:
+        """The ids of several pieces that are no entries."""
+        sizes = ends - starts
+        data = data[concat_ranges(starts, sizes)]
+        raw, ids = data.tobytes(), self.byte_ids[data].tolist()
+        pairs = np.r_[self.byte_pairs[data[:-1].astype(np.int64) * 256 + data[1:]], -1]
+        ends = np.cumsum(sizes)
+        pairs[ends - 1] = -1  # no pair crosses pieces
+        pairs = pairs.tolist()
+        for start, end in zip((ends - sizes).tolist(), ends.tolist()):
+            piece = raw[start:end]
+            found = self.merged.get(piece)
+            if found is None:
+                found = self.earlier.get(piece) or self.merge(piece, ids[start:end], pairs[start:end])
+                if len(self.merged) >= REMEMBERED // 2:  # what was not asked for since the last time is forgotten
+                    self.earlier, self.merged = self.merged, {}
+                self.merged[piece] = found
+            yield found
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a slice, and where each text's ids start."""
@@ -176,14 +196,14 @@ class Vocabulary:
         at = np.frombuffer(pa.array(pieces, pa.large_string()).buffers()[1], np.int64)[: len(pieces) + 1]
         keys, first, which = np.unique(piece_hashes(data, at), return_index=True, return_inverse=True)
         ids = self.whole(keys, data, at[first], at[first + 1])
-        known = ids[:, None].tolist()
-        for k in np.flatnonzero(ids < 0).tolist():
-            known[k] = self.merge(raw[at[first[k]] : at[first[k] + 1]])
-        sizes = np.array([len(x) for x in known])
-        flat = np.array([i for x in known for i in x], np.int64)
+        misses = np.flatnonzero(ids < 0)
+        merged = list(self.merge_all(data, at[first[misses]], at[first[misses] + 1])) if len(misses) else []
+        sizes, places = np.ones(len(ids), np.int64), np.arange(len(ids))
+        sizes[misses] = [len(x) for x in merged]
+        places[misses] = len(ids) + np.cumsum(sizes[misses]) - sizes[misses]
+        flat = np.r_[ids, np.fromiter(chain.from_iterable(merged), np.int64)]
         lengths = sizes[which]
-        out = flat[concat_ranges((np.cumsum(sizes) - sizes)[which], lengths)]
-        return out, np.r_[0, np.cumsum(lengths)][rows]
+        return flat[concat_ranges(places[which], lengths)], np.r_[0, np.cumsum(lengths)][rows]
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of all ids, and where each id's bytes start (the last number is the end)."""
@@ -200,28 +220,39 @@ def rebuilt(state: dict) -> Vocabulary:
     return own
 
 
-def schema_with(df: DataFrame, column: str, kind: str) -> str:
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != column]
-    return ", ".join([*fields, f"`{column}` {kind}"])
+def schema_with(df: DataFrame, added: dict[str, str]) -> str:
+    kept = {f.name: f.dataType.simpleString() for f in df.schema if f.name not in added}
+    return ", ".join(f"`{name}` {kind}" for name, kind in (kept | added).items())
+
+
+def as_bytes(vocabulary: Vocabulary, ids: np.ndarray, rows: np.ndarray) -> pa.Array:
+    """The bytes of each row's ids; row k has the ids from ``rows[k]`` on."""
+    data, at = vocabulary.decode(ids)
+    return pa.Array.from_buffers(pa.binary(), len(rows) - 1, [None, pa.py_buffer(at[rows].astype(np.int32)), pa.py_buffer(data)])
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids", bytes_col: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text; null and empty texts have none.
 
-    A column named ``ids_col`` is replaced. Rows are handled one by one, so repeated rows and ids do not matter.
+    With ``bytes_col`` the ids are decoded again into that column, as a check of the
+    round trip. Columns that already have these names are replaced. Rows are handled
+    one by one, so repeated rows and ids do not matter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    kept = [c for c in docs.columns if c != ids_col]
+    added = {ids_col: "array<int>"} | ({bytes_col: "binary"} if bytes_col else {})
+    kept = [c for c in docs.columns if c not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column("_text")):
                 ids, rows = shared.value.encode(data, offsets)
-                lists = pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                columns = [pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(ids.astype(np.int32)))]
+                if bytes_col:
+                    columns.append(as_bytes(shared.value, ids, rows))
                 own = batch.slice(first, end - first)
-                yield pa.RecordBatch.from_arrays([*(own.column(c) for c in kept), lists], names=[*kept, ids_col])
+                yield pa.RecordBatch.from_arrays([*(own.column(c) for c in kept), *columns], names=[*kept, *added])
 
-    return docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(run, schema_with(docs, ids_col, "array<int>"))
+    return docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(run, schema_with(docs, added))
 
 
 def decode_tokens(tokens: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
@@ -234,20 +265,24 @@ def decode_tokens(tokens: DataFrame, vocabulary: Vocabulary, ids_col: str = "tok
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("_ids")
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            rows = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]
-            data, at = shared.value.decode(ids)
-            decoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(at[rows].astype(np.int64)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), decoded.cast(pa.binary())], names=[*kept, bytes_col])
+            ends = np.cumsum(batch.column("_ids").value_lengths().fill_null(0).to_numpy())
+            row = 0
+            while row < batch.num_rows:
+                end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + DECODED, "right")))
+                own = batch.slice(row, end - row)
+                lists = own.column("_ids")
+                rows = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]
+                decoded = as_bytes(shared.value, lists.flatten().to_numpy(zero_copy_only=False), rows)
+                yield pa.RecordBatch.from_arrays([*(own.column(c) for c in kept), decoded], names=[*kept, bytes_col])
+                row = end
 
-    return tokens.select(*kept, F.col(ids_col).alias("_ids")).mapInArrow(run, schema_with(tokens, bytes_col, "binary"))
+    return tokens.select(*kept, F.col(ids_col).alias("_ids")).mapInArrow(run, schema_with(tokens, {bytes_col: "binary"}))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
     vocabulary = Vocabulary(read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MULTILINGUAL)))
-    tokens = decode_tokens(encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text"), vocabulary)
+    tokens = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary, bytes_col="decoded")
     digits = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return tokens.select(
         "doc_id",
