@@ -35,11 +35,18 @@ PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 IN_WORD = ~PIECE_ENDS
 IN_WORD[[0x20, 0x09]] = False
 
+BATCH_ROWS = 1 << 16
+PAIR_KEY = "((shiftleft(a, 21) | shiftrightunsigned(a, 43)) ^ b) as key"
 INDEX = "code long, group string, word string, n long, codes binary, before binary, after binary"
 
 
 def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix64(first * np.uint64(0x9E3779B97F4A7C15) + second)
+    """One number for two codes; ``PAIR_KEY`` is the same in SQL."""
+    return (first << np.uint64(21) | first >> np.uint64(43)) ^ second
+
+
+def in_batches(columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    yield from pa.table({name: x.view(np.int64) for name, x in columns.items()}).to_batches(max_chunksize=BATCH_ROWS)
 
 
 def coded_text(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Table]]:
@@ -55,7 +62,7 @@ def coded_text(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray,
             continue
         row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
         group = which[first + row]
-        codes = pair_key(salts[group], word_codes(data, starts, ends))
+        codes = mix64(pair_key(salts[group], word_codes(data, starts, ends)))
         piece = np.cumsum(PIECE_ENDS[data])[starts]
         begins = np.r_[True, (piece[1:] != piece[:-1]) | (row[1:] != row[:-1])]
         known, at = np.unique(codes, return_index=True)
@@ -83,7 +90,7 @@ def index_shard(codes: np.ndarray, begins: np.ndarray, vocabulary: pa.Table) ->
     yield from pa.table({
         "code": known.view(np.int64), "group": words.column("group").cast(pa.string()), "word": words.column("word").cast(pa.string()), "n": counts,
         "codes": pa.nulls(n, pa.binary()), "before": pa.nulls(n, pa.binary()), "after": pa.nulls(n, pa.binary()),
-    }).combine_chunks().to_batches()
+    }).to_batches(max_chunksize=BATCH_ROWS)
     parts = [known, transform(text, 1), transform(text[::-1], 2)]
     empty = [pa.nulls(1, t) for t in (pa.int64(), pa.string(), pa.string(), pa.int64())]
     yield pa.RecordBatch.from_arrays([*empty, *(pa.array([p.tobytes()], pa.binary()) for p in parts)], names=["code", "group", "word", "n", "codes", "before", "after"])
@@ -136,8 +143,7 @@ def pair_intervals(codes: np.ndarray, before: np.ndarray, frequent: np.ndarray)
 def count_pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     for codes, before, _ in shards(batches):
         first, second, _, n = pair_intervals(codes, before, frequent)
-        a, b = codes[first - 1], codes[second - 1]
-        yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in (pair_key(a, b), a, b)), pa.array(n)], names=["key", "a", "b", "n"])
+        yield from in_batches({"a": codes[first - 1], "b": codes[second - 1], "n": n})
 
 
 def count_triples(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -155,7 +161,7 @@ def count_triples(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, pairs
         pair, third, total = pair[kept], codes[third[kept] - 1], total[kept]
         right = pair_key(codes[second[pair] - 1], third)
         kept = passing(right, pairs)
-        yield pa.RecordBatch.from_arrays([*(pa.array(x[kept].view(np.int64)) for x in (left[pair], right)), pa.array(total[kept])], names=["left", "right", "n"])
+        yield from in_batches({"left": left[pair[kept]], "right": right[kept], "n": total[kept]})
 
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -187,10 +193,10 @@ def mine_collocations(docs: DataFrame, group_col: str = "lang", text_col: str =
     sc, kept = docs.sparkSession.sparkContext, index.where("codes is not null").select("codes", "before", "after")
 
     frequent = sc.broadcast(frequent_bits(words.select(F.col("code").alias("key"))))
-    pairs = kept.mapInArrow(lambda it: count_pairs(it, frequent.value), "key long, a long, b long, n long").groupBy("key", "a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    pairs = kept.mapInArrow(lambda it: count_pairs(it, frequent.value), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     first = words.select(F.col("code").alias("a"), "group", F.col("word").alias("first"), F.col("n").alias("n_first"))
     second = words.select(F.col("code").alias("b"), F.col("word").alias("second"), F.col("n").alias("n_second"))
-    pairs = saved(pairs.join(first, "a").join(second, "b").select("key", "group", "first", "second", "n", "n_first", "n_second"), "word-pairs")
+    pairs = saved(pairs.join(first, "a").join(second, "b").selectExpr(PAIR_KEY, "group", "first", "second", "n", "n_first", "n_second"), "word-pairs")
 
     common = sc.broadcast(frequent_bits(pairs.select("key")))
     triples = kept.mapInArrow(lambda it: count_triples(it, frequent.value, common.value), "left long, right long, n long")
