@@ -11,6 +11,7 @@ MODULES = (
     "txnrisk.plans.ranking",
     "txnrisk.plans.profiling",
     "txnrisk.plans.scores",
+    "txnrisk.plans.history",
     "txnrisk.plans.ingest",
     "txnrisk.plans.other_tables",
     "txnrisk.streaming.jobs",

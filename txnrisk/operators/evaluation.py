@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.materialize import checkpointed
 from txnrisk.operators.prefix import running_totals
 
 PROJECT_BETA = 0.0005
@@ -147,6 +148,39 @@ def roc_curve(scored: DataFrame, group_cols: list[str], score: str = "score", la
     )
 
 
+def lowest_threshold(scored: DataFrame, group_cols: list[str], target: float, score: str = "score", label: str = "label", positive=1, blocks=None) -> DataFrame:
+    """Per group, the lowest score t at which the rows with score >= t reach the target precision.
+
+    Precision need not fall or rise with the threshold, so every distinct score is
+    tried. Columns: threshold, n_alerts, precision, recall. Groups that never reach the
+    target have no row.
+    """
+    counts = _score_class_counts(scored.where(~F.isnan(score)), group_cols, score, label, positive)
+    rt = running_totals(checkpointed(counts), group_cols, "_s", ["pos", "neg"], blocks)
+    hits = F.col("total_pos") - F.col("cum_pos") + F.col("at_pos")
+    alerts = hits + F.col("total_neg") - F.col("cum_neg") + F.col("at_neg")
+    good = rt.select(*group_cols, F.col("_s").alias("threshold"), alerts.alias("n_alerts"), hits.alias("hits"), "total_pos").where(F.col("hits") >= target * F.col("n_alerts"))
+    first = good.groupBy(*group_cols).agg(F.min(F.struct("threshold", "n_alerts", "hits", "total_pos")).alias("t"))
+    return first.select(
+        *group_cols, "t.threshold", F.col("t.n_alerts").cast("long").alias("n_alerts"),
+        (F.col("t.hits") / F.col("t.n_alerts")).cast("double").alias("precision"), F.try_divide("t.hits", "t.total_pos").cast("double").alias("recall"),
+    )
+
+
+def paired_decisions(decided: DataFrame, key: str, model: str = "model", predicted: str = "predicted", label: str = "label") -> DataFrame:
+    """How each pair of models decided on the rows that both have, per label.
+
+    ``decided`` has one row per key and model. All decisions on a key meet in one row, in
+    which its pairs are formed; so scores are not joined with themselves.
+    """
+    rows = decided.groupBy(key, label).agg(F.array_sort(F.collect_list(F.struct(F.col(model).alias("m"), (F.col(predicted) == 1).alias("flag")))).alias("d"))
+    pairs = F.expr("flatten(transform(d, (a, i) -> transform(slice(d, i + 2, size(d)), b -> struct(a.m as model_a, b.m as model_b, a.flag as a, b.flag as b))))")
+    a, b = F.col("a"), F.col("b")
+    return rows.select(F.col(label).cast("int").alias("label"), F.inline(pairs)).groupBy("model_a", "model_b", "label").agg(
+        F.count("*").alias("n"), F.count_if(a & b).alias("both_flag"), F.count_if(a & ~b).alias("only_a"), F.count_if(b & ~a).alias("only_b"), F.count_if(~a & ~b).alias("neither"),
+    )
+
+
 def confusion_dense(counts: DataFrame, group_cols: list[str], pred: str = "predict", label: str = "label", labels=(0, 1)) -> DataFrame:
     """Zero-filled matrix: one row per group and true label, one column per predicted label."""
     per = counts.groupBy(*group_cols, label).agg(

@@ -13,14 +13,14 @@ level handles all open nodes at once:
 4. the node cap is applied in (n descending, path) order, and the children of
    accepted splits (at most ``max_nodes`` rows) are collected with their
    counts and observed ranges;
-5. rows move to their child by a broadcast join on (node, branch) and are
+5. rows move to their child by maps of the accepted splits and are
    written to the run folder, which cuts the lineage and lets a stopped fit
    resume from the last finished level.
 
 Spark jobs therefore grow with the depth of the tree, not with its node count.
 
-Scoring compiles the node table, whose size the node cap bounds, into one
-nested CASE expression: a category matches by equality (NULL matches a NULL
+Scoring joins rows, level by level, to the table of splits, whose size the node
+cap bounds: a category matches by equality (NULL matches a NULL
 branch), a number matches a child when lo <= value <= hi, and a missing value
 takes the bucket -1 child. A row that matches no child stops at the inner
 node it reached.
@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.binning import approx_cuts, bucket_of, exact_cuts
 from txnrisk.operators.gain import Binned, branch_totals, feature_ordinal, gains, long_features, rank_features
+from txnrisk.operators.joins import join_groups
 from txnrisk.operators.prefix import VALUES_PER_BLOCK
 from txnrisk.schema import TREE_NODE_COLUMNS, TREE_NODE_DDL, FeatureSpec
 from txnrisk.session import run_dir
@@ -584,7 +585,7 @@ def _level_binning(long: DataFrame, open_nodes, params, spec, label) -> Binned:
     is_cat = F.col("feature").isin(list(spec.categorical)) if spec.categorical else F.lit(False)
     bucket = F.when(is_cat, F.lit(None).cast("int")).otherwise(bucket_of(F.col("cuts"), F.col("num"), max_buckets))
     stats = (
-        counted.join(cuts, [*g, "feature"], "left")
+        join_groups(counted, cuts, [*g, "feature"], "left", len(open_nodes) * len(spec.numeric))
         .withColumn("bucket", bucket)
         .groupBy(*g, "feature", "cat", "bucket", label)
         .agg(F.sum("n").alias("n"), F.min("num").alias("lo"), F.max("num").alias("hi"))

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators import evaluation as E
+from txnrisk.operators.evaluation import lowest_threshold, paired_decisions
 from txnrisk.schema import KEY, LABEL
 from txnrisk.reports import report
 from txnrisk.sources.tables import read_table, transfers_once
 
 TOP_K = 100
+#: Share of alerts that must be fraud: the majority by which the tree's leaves decide.
+ALERT_PRECISION = 0.5
 
 
 def distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +177,20 @@ def top_risky_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("model", KEY, F.col("rank").cast("int"), "score", "amount", "type", LABEL)
 
 
+def alert_threshold_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scoring model, the lowest threshold whose alerts are mostly fraud; NULL if there is none."""
+    scored = labelled_scores(spark, data_dir).select("model", "score", "label")
+    found = lowest_threshold(scored, ["model"], ALERT_PRECISION)
+    models = read_table(spark, data_dir, "risk_scores").select("model").distinct()
+    return models.join(found, "model", "left").select("model", "threshold", F.coalesce("n_alerts", F.lit(0)).cast("long").alias("n_alerts"), "precision", "recall")
+
+
+def model_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of scoring models and label, which transfers both, one or neither flagged."""
+    decided = labelled_scores(spark, data_dir).where(F.col("predicted").isNotNull())
+    return paired_decisions(decided.select(KEY, "model", "predicted", "label"), KEY)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB over views named after the tables).
 
@@ -251,3 +268,17 @@ s AS (SELECT DISTINCT * FROM risk_scores WHERE score IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY score DESC, txn_id) AS rank FROM s)
 SELECT r.model, r.txn_id, CAST(r.rank AS INTEGER) AS rank, r.score, t.amount, t.type, t.isFraud
 FROM r LEFT JOIN t USING (txn_id) WHERE r.rank <= 100"""
+
+ALERT_THRESHOLD_BY_MODEL_SQL = f"""WITH {_BASE}, v AS (SELECT model, score, label FROM p WHERE score IS NOT NULL AND NOT isnan(score)),
+r AS (SELECT model, score, sum(count(*)) OVER w AS n_alerts, sum(count(*) FILTER (WHERE label = 1)) OVER w AS hits,
+      sum(count(*) FILTER (WHERE label = 1)) OVER (PARTITION BY model) AS fraud
+      FROM v GROUP BY model, score WINDOW w AS (PARTITION BY model ORDER BY score DESC)),
+f AS (SELECT model, min(score) AS threshold FROM r WHERE hits >= 0.5 * n_alerts GROUP BY model)
+SELECT m.model, f.threshold, CAST(coalesce(r.n_alerts, 0) AS BIGINT) AS n_alerts, CAST(r.hits / r.n_alerts AS DOUBLE) AS precision,
+  CASE WHEN r.fraud > 0 THEN CAST(r.hits / r.fraud AS DOUBLE) END AS recall
+FROM (SELECT DISTINCT model FROM risk_scores) m LEFT JOIN f USING (model) LEFT JOIN r ON r.model = f.model AND r.score = f.threshold"""
+MODEL_OVERLAP_SQL = f"""WITH {_BASE}, d AS (SELECT txn_id, model, predicted = 1 AS flag, label FROM p WHERE predicted IS NOT NULL)
+SELECT a.model AS model_a, b.model AS model_b, CAST(a.label AS INTEGER) AS label, count(*) AS n, count(*) FILTER (WHERE a.flag AND b.flag) AS both_flag,
+  count(*) FILTER (WHERE a.flag AND NOT b.flag) AS only_a, count(*) FILTER (WHERE b.flag AND NOT a.flag) AS only_b,
+  count(*) FILTER (WHERE NOT a.flag AND NOT b.flag) AS neither
+FROM d a JOIN d b ON a.txn_id = b.txn_id AND a.model < b.model GROUP BY ALL"""
