@@ -84,6 +84,28 @@ def test_long_comments_beside_an_article():
     assert main_text(f"<article><p>{'some words ' * 30}</p></article>{comments}") == ("some words " * 30).strip()
 
 
+TEXT = "<h1>Head</h1><p>" + "some words " * 30 + "</p><p>Short.</p>"
+PLAIN = "Head\n" + ("some words " * 30).strip() + "\nShort."
+
+
+@pytest.mark.parametrize("beside", ["<div><a href=1>One</a> <a href=2>Two</a></div>", "<header><p>All about the site and its many pages</p></header>"])
+def test_parts_of_main_beside_the_article(beside):
+    assert main_text(f"<main>{beside}<article>{TEXT}</article>{beside}</main>") == PLAIN
+    assert main_text(f"<main><header><h1>Head</h1></header>{TEXT[13:]}</main>") == PLAIN
+
+
+@pytest.mark.parametrize("name", ["comments", "commentList", "comment-section"])
+def test_comments_longer_than_the_article(name):
+    comments = f"<div class={name}>" + "<article><p>" + "an opinion " * 90 + "</p></article>" * 3 + "</div>"
+    for page in (f"<article>{TEXT}{comments}</article>", f"<main><article>{TEXT}</article>{comments}</main>", f"<body><div>{TEXT}</div>{comments}</body>"):
+        assert main_text(page) == PLAIN
+
+
+def test_names_of_other_parts():
+    notice = "<div class=cookieBanner>We use cookies, as all sites do.</div>"
+    assert main_text(f"<article>{notice}{TEXT}<p class=share-price>The share price fell.</p></article>") == PLAIN + "\nThe share price fell."
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<nav>Menu</nav>", "<article", "<!-- only"])
 def test_pages_without_text(page):
     assert main_text(page) == ""

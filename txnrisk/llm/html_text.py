@@ -37,6 +37,23 @@ OTHER_NAMES = frozenset(
     "navbar navigation newsletter notice notices pager pagination popup promo recommended related replies reply share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Those of readers' comments, which are no main text however long they are.
+COMMENT_NAMES = frozenset("comment comments disqus replies reply".split())
+#: Words that may stand beside such a name: "commentList", but not "share-price" or "has-sidebar".
+PLACE_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container content form global group header holder icons inner item items left links list main outer page panel posts right "
+    "row section site stories text thread top wrap wrapper".split()
+)
+
+
+def other_names(value: str) -> set[str]:
+    """The names of other parts in a class, id or role, from those of its words that say nothing else."""
+    found = set()
+    for name in value.split():
+        words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)}
+        if words <= OTHER_NAMES | PLACE_NAMES:
+            found |= words & OTHER_NAMES
+    return found
 
 
 @dataclass
@@ -45,6 +62,7 @@ class Part:
 
     tag: str
     named: bool
+    comments: bool
     parent: int
     size: int = 0
     links: int = 0
@@ -60,7 +78,7 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[list[tuple[int, str]], int]] = []
-        self.parts = [Part("", False, 0)]
+        self.parts = [Part("", False, False, 0)]
         self.stack: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
         self.open: Counter = Counter()
         self.text: list[tuple[int, str]] = []
@@ -84,12 +102,12 @@ class PageLines(HTMLParser):
             return
         other = other or tag in OTHER_PARTS or tag == "header" and not (self.open["article"] or self.open["main"])
         if not other:
-            named = tag == "form"
+            names = set()
             if tag not in ("html", "body", "main"):
-                names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-                named = named or bool(names) and not OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-            if named or tag in SECTIONS:
-                self.parts.append(Part(tag, named, part))
+                names = other_names(" ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
+            if names or tag == "form" or tag in SECTIONS:
+                comments = self.parts[part].comments or not names.isdisjoint(COMMENT_NAMES)
+                self.parts.append(Part(tag, bool(names) or tag == "form", comments, part))
                 part = len(self.parts) - 1
             if tag == "a" and any(k == "href" for k, _ in attrs):
                 self.parts[part].links += 1
@@ -134,14 +152,15 @@ def discarded_parts(parts: list[Part]) -> list[bool]:
 
     The largest article, and what it stands in, always stays. Inside it, or on the
     whole page if there is none, a named part also stays if it has more text than
-    stands around it and at least half as much as the larger parts that stay.
+    stands around it and at least half as much as the larger parts that stay. That
+    does not hold for comments, in which every comment may be an article.
     """
     if not any(p.named for p in parts):
         return [False] * len(parts)
     sizes = with_inner(parts, [p.size for p in parts])
     core = 0
     for tag in ("main", "article"):
-        core = max((k for k, p in enumerate(parts) if p.tag == tag and sizes[k]), key=sizes.__getitem__, default=core)
+        core = max((k for k, p in enumerate(parts) if p.tag == tag and sizes[k] and not p.comments), key=sizes.__getitem__, default=core)
     stays, k = {core}, core
     while k:
         k = parts[k].parent
@@ -154,7 +173,7 @@ def discarded_parts(parts: list[Part]) -> list[bool]:
             holder[k] = holder[p.parent]
             free[holder[k]] += p.size
     around, kept = {core: free[core]}, free[core]
-    for k in sorted((k for k, p in enumerate(parts) if p.named and inside[k] and k != core), key=lambda k: (-sizes[k], k)):
+    for k in sorted((k for k, p in enumerate(parts) if p.named and inside[k] and k != core and not p.comments), key=lambda k: (-sizes[k], k)):
         outer = around.get(holder[parts[k].parent])
         if outer is not None and sizes[k] > outer and 2 * sizes[k] > kept:
             stays.add(k)
@@ -171,7 +190,8 @@ def region_parts(parts: list[Part], gone: list[bool], lines: list[int], marked:
 
     Lines are counted per part. One long paragraph in an element of its own may be
     the only marked line, so the section also has several lines and most of the text
-    outside links. An article is taken as a whole.
+    outside links. An article is taken as a whole, and without what stands beside it
+    if it has most of the section's text.
     """
     sizes, links, link_sizes = (with_inner(parts, [0 if out else getattr(p, c) for p, out in zip(parts, gone)]) for c in ("size", "links", "link_size"))
     lines, inner = with_inner(parts, lines), with_inner(parts, marked)
@@ -182,9 +202,15 @@ def region_parts(parts: list[Part], gone: list[bool], lines: list[int], marked:
         if parts[k].tag in ("article", "main"):
             region = k
         k = parts[k].parent
+    within = [k == region for k in range(len(parts))]
+    for k, p in enumerate(parts[1:], 1):
+        within[k] = within[k] or within[p.parent]
+    article = max((k for k, p in enumerate(parts) if within[k] and p.tag == "article"), key=plain.__getitem__, default=region)
+    if 2 * plain[article] > plain[region]:
+        region = article
     whole, chosen = [False] * len(parts), [False] * len(parts)
     for k, p in enumerate(parts):
-        whole[k] = p.tag in ("article", "main") or whole[p.parent]
+        whole[k] = p.tag == "article" or whole[p.parent]
         menu = not inner[k] and not whole[k] and links[k] > 1 and 2 * link_sizes[k] > sizes[k]
         chosen[k] = k == region or chosen[p.parent] and not menu
     return chosen
