@@ -8,7 +8,7 @@ Every stage reads its predecessor's table, so a stopped run loses one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.decontamination import benchmark_overlap
@@ -19,6 +19,9 @@ from txnrisk.llm.suffix_dedup import remove_repeated_bytes
 from txnrisk.llm.tables import id_order, saved, text_tag
 from txnrisk.sources.tables import read_table
 
+#: Columns of documents that the operators read.
+OPERATOR_COLUMNS = ("doc_id", "text", "source")
+
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` less the rows that ``rejected`` (id, tag) names."""
@@ -27,8 +30,20 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return keyed.join(named.hint("shuffle_hash"), ["_id", "_tag"], "left_anti").select(*docs.columns)
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with other names for the columns that operators do not read, so that these keep out of their results' way."""
+    return docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns if c not in OPERATOR_COLUMNS})
+
+
+def own_column(name: str) -> Column:
+    return F.col(name if name in OPERATOR_COLUMNS else f"_own_{name}").alias(name)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject.
+
+    Null and empty texts are scored like others; repeated rows share their fate.
+    """
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(docs, model, score_col="_quality").where(F.col("_quality") >= LEAST_SCORE).select(*docs.columns)
 
@@ -47,24 +62,32 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, less the text that stands earlier in the corpus."""
-    kept = remove_repeated_bytes(docs, whole_characters=True)
+    """All documents, less the text that stands earlier in the corpus.
+
+    Null texts stay null, and a text that stood earlier as a whole becomes empty. Rows
+    with one id are never earlier than each other, so repeated rows keep their text.
+    """
+    kept = remove_repeated_bytes(set_aside(docs), whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept_bytes").cast("string"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return kept.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns])
+    return kept.select(*[changed[c].alias(c) if c in changed else own_column(c) for c in docs.columns])
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that no benchmark passage contaminates."""
+    """Documents that no benchmark passage contaminates; null and empty texts are clean, repeated rows are judged alike."""
     overlap = benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
     return without(docs, saved(overlap.where("contaminated").select("id", "tag"), "contaminated"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: each document as often as its source's target asks for."""
-    mixed = mix_sources(docs)
+    """The training mix: each document as often as its source's target asks for.
+
+    ``copy`` numbers a document's copies, in place of a column of that name. Documents
+    without words count nothing towards a target, and null sources are a source.
+    """
+    mixed = mix_sources(set_aside(docs))
     copies = F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("copy")
-    return mixed.where("mix_copies > 0").select(*docs.columns, copies)
+    return mixed.where("mix_copies > 0").select(*[own_column(c) for c in docs.columns if c != "copy"], copies)
 
 
 STAGES = [

@@ -26,6 +26,14 @@ def test_odd_rows(spark, sf_small):
     assert sorted(map(repr, left)) == sorted(map(repr, docs.collect()[:4]))
 
 
+def test_columns_named_like_results(spark, sf_small):
+    docs = spark.createDataFrame([(k, f"text {k} " * 40, "a", k, k, k, "x") for k in range(4)], "doc_id long, text string, source string, copy long, n_bytes long, mix_size long, kept_bytes string")
+    out = corpus_pipeline.without_repeated_bytes(spark, docs, sf_small)
+    assert out.columns == docs.columns and {(r.doc_id, r.copy, r.n_bytes, r.kept_bytes) for r in out.collect()} == {(k, k, k, "x") for k in range(4)}
+    mix = corpus_pipeline.mixed_documents(spark, docs, sf_small)
+    assert mix.columns == [c for c in docs.columns if c != "copy"] + ["copy"] and all(r.mix_size == r.doc_id for r in mix.collect())
+
+
 def test_one_row_of_each_group(spark, sf_small):
     story, other = (" ".join(f"{w}{k}" for k in range(60)) for w in ("story", "other"))
     kept = [(3, story), (3, other), (None, "no copy of this"), (None, "nor of that one"), (None, "null ids only"), (None, None), (None, None), (7, ""), (7, "")]

@@ -64,3 +64,9 @@ def test_table(spark, sf_small):
     rows = document_mix(spark, sf_small).collect()
     assert len(rows) == len(docs)
     check(rows, [docs[r.doc_id] for r in rows])
+
+
+def test_null_ids_are_drawn_apart(spark):
+    docs = spark.createDataFrame([(None, f"text {k}", "a") for k in range(400)] + [(k, "long text " * 40, "b") for k in range(50)], "doc_id long, text string, source string")
+    rows = mix_sources(docs).where("source = 'a'").collect()
+    assert abs(sum(r.mix_size * r.mix_copies for r in rows) - rows[0].mix_target) <= 2

@@ -117,3 +117,10 @@ def test_reports_on_tables(spark, sf_small):
     assert got == [(i, n, k, hashlib.sha256(t.encode()).hexdigest()) for i, n, k, t in words_expected(rows)]
     got = sorted(tuple(r) for r in repeated_bytes_report(spark, sf_small).collect())
     assert got == [(i, n, k, s, hashlib.sha256(t).hexdigest()) for i, n, k, s, t in bytes_expected(rows)]
+
+
+def test_result_columns_replace_others(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (2, None, "x")], "doc_id long, text string, n_words string")
+    out = remove_repeated_passages(docs)
+    assert out.columns == ["doc_id", "text", "kept_text", "n_words", "n_removed"]
+    assert sorted(r.n_words for r in out.collect()) == [0, 3]

@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import RangeHashes, concat_ranges, mix64
@@ -26,8 +26,8 @@ from txnrisk.sources.tables import read_table
 FIT_ROWS = 5_000
 #: Documents that each language has in the fit at least, if there are as many.
 LANGUAGE_ROWS = 1_000
-#: Most frequent entries kept for words and for each n-gram size.
-MAX_ENTRIES = 100_000
+#: Entries kept for words and for each n-gram size: every language's most frequent, in equal parts, but no fewer than the second number.
+MAX_ENTRIES, LANGUAGE_ENTRIES = 100_000, 1_000
 #: Character n-gram sizes in the order of the backoff; size 0 stands for whole words.
 SIZES = (4, 3, 2, 1)
 SLICE_CHARS = 1 << 18
@@ -141,9 +141,13 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     entries = counted.groupBy("size", "code").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
     tables, languages = {}, set()
     frames = {}
-    entries = entries.where("total > 1").persist()
+    found = counted.select("lang").distinct().count()
+    often = Window.partitionBy("size", "lang").orderBy(F.desc("n"), "code")
+    quota = max(LANGUAGE_ENTRIES, MAX_ENTRIES // max(found, 1))
+    chosen = counted.withColumn("place", F.row_number().over(often)).where(F.col("place") <= quota).select("size", "code").distinct()
+    entries = entries.where("total > 1").join(chosen, ["size", "code"]).persist()
     for size in (0, *SIZES):
-        frame = entries.where(F.col("size") == size).orderBy(F.desc("total"), "code").limit(MAX_ENTRIES).select("code", "by_lang").toPandas()
+        frame = entries.where(F.col("size") == size).orderBy("code").select("code", "by_lang").toPandas()
         frames[size] = (frame["code"].to_numpy(np.int64).view(np.uint64), frame["by_lang"].tolist())
         languages.update(*frames[size][1])
     entries.unpersist()

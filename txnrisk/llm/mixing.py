@@ -113,16 +113,19 @@ def mix_sources(
 
     Sizes are words, counted in ``text_col`` unless ``size_col`` has them. Null and
     empty texts have size 0, and documents without a source are a source of their
-    own. The choice depends on ids and ``salt`` only: reruns agree and repeated
-    rows share their fate. A source's words come within about half a document of
+    own. The choice depends on ids, or texts where the id is null, and ``salt`` only:
+    reruns agree and repeated rows share their fate. A source's words come within about half a document of
     its target.
     """
     size = F.col(size_col) if size_col else word_count(F.col(text_col))
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
+    key = docs[id_col]
+    if text_col in docs.columns:
+        key = F.coalesce(key, F.xxhash64(docs[text_col]).cast(docs.schema[id_col].dataType))
+    sized = docs.select(key.alias("id"), F.col(source_col).alias("source"), size.alias("size"))
     plan = plan_mix(sized if size_col else saved(sized, "mix-sizes"), weights, max_copies, salt)
     plan = plan.select(F.struct("*").alias("_mix"), F.col("source").alias("_mix_source"))
     joined = docs.join(plan, docs[source_col].eqNullSafe(plan["_mix_source"])).withColumn("mix_size", size)
-    rank = ranking(docs[id_col], F.col("mix_size"), F.col("_mix.per_root"), salt)
+    rank = ranking(key, F.col("mix_size"), F.col("_mix.per_root"), salt)
     extra = (rank < F.col("_mix.low")) | (rank <= F.coalesce("_mix.end", F.lit(-1.0)))
     return joined.withColumns({
         "mix_source_size": F.col("_mix.source_size"), "mix_target": F.col("_mix.target"),

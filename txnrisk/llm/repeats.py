@@ -286,15 +286,16 @@ def with_spans(docs: DataFrame, id_col: str, text_col: str, spans: DataFrame) ->
 
 
 def cut_texts(docs: DataFrame, text_col: str, cut: Callable, results: str) -> DataFrame:
-    """Run ``cut(texts, spans)`` over every Arrow batch and add its result columns to ``docs``."""
-    kept = [c for c in docs.columns if c != "_spans"]
+    """Run ``cut(texts, spans)`` over every Arrow batch and add its result columns to ``docs``, in place of others of these names."""
+    replaced = {"_spans", *(column.split()[0] for column in results.split(", "))}
+    kept = [c for c in docs.columns if c not in replaced]
 
     def run(batches):
         for batch in batches:
             added = cut(batch.column("_text"), batch.column("_spans"))
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + list(added.values()), names=kept + list(added))
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "_spans"), results])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in replaced), results])
     return docs.select("*", F.col(text_col).alias("_text")).mapInArrow(run, schema)
 
 
