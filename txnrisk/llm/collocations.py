@@ -1,6 +1,6 @@
 """Collocations: phrases of two and three words that occur together more often than their parts suggest.
 
-Every shard of a million words is indexed once: its words are numbered, pieces of
+Every shard of half a million words is indexed once: its words are numbered, pieces of
 text are separated, and two Burrows-Wheeler transforms are kept, one of the text and
 one of the text backwards, sorted as deep as the phrases need. In them all places of
 a phrase are one interval. What stands before an interval's places extends it to the
@@ -27,7 +27,7 @@ from txnrisk.llm.tables import forget, saved
 from txnrisk.sources.tables import read_table
 
 #: Words in a shard, if no text has more.
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 FILTER_BITS = 1 << 23
 #: Signs that end a piece of text, and what else separates words.
 PIECE_ENDS = np.zeros(256, bool)
