@@ -6,52 +6,84 @@ c(v)*B >= k*n. Equal cuts merge, so a group can have fewer than B-1 cuts.
 A value's bucket is the number of cuts <= it, so a value equal to a cut goes
 up and bucket 0 can be empty. Missing values (NULL, NaN) get bucket -1.
 
-Exact cuts are computed from per-value counts with the block-parallel running
-totals of ``operators.prefix``: every distinct value knows its cumulative
-count, and the value whose count first reaches k*n/B owns cut k. Approximate
-cuts use Spark's mergeable percentile sketch with a relative rank error.
+Exact cuts are selected, not sorted for: a quantile sketch divides each group's
+values into cells, the rows of each cell are counted, and the counts say which
+cells hold a cut. Only values of these cells are looked at one by one. The sketch
+thus decides what this costs, never what the cuts are. Approximate cuts come from
+such a sketch alone, with a relative rank error.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.operators.joins import join_groups
+from txnrisk.operators.materialize import checkpointed
 from txnrisk.operators.prefix import DEFAULT_BLOCKS, running_totals
 
+#: Cells that the values of a group are counted in, a power of two.
+CELLS = 256
+
+
+def in_cells(rows: DataFrame, bounds: DataFrame, group_cols: list[str], value_col: str, groups: int) -> DataFrame:
+    """Add ``_cell``, the number of the group's CELLS - 1 ascending bounds that are <= the value.
+
+    The search halves the range with one projection per step, which Spark compiles.
+    """
+    # a row of bounds takes the room of many plain rows
+    out = join_groups(rows, bounds, group_cols, size=groups * CELLS // 32).withColumn("_cell", F.lit(0))
+    step = CELLS // 2
+    while step:
+        passed = F.get("_bounds", F.col("_cell") + (step - 1)) <= F.col(value_col)
+        out = out.withColumn("_cell", F.col("_cell") + F.when(passed, step).otherwise(0))
+        step //= 2
+    return out.drop("_bounds")
+
 
 def exact_cuts(
-    values: DataFrame,
+    rows: DataFrame,
     group_cols: list[str],
     value_col: str,
-    weight_col: str,
     buckets: int | str,
+    groups: int | None = None,
     blocks: int | None = DEFAULT_BLOCKS,
 ) -> DataFrame:
-    """Exact cuts per group from (group, value, weight) rows with non-NULL values.
-
-    A value may appear on several rows (for example once per label); its
-    weight is the sum over them. ``buckets`` is a number, or the name of a
-    column that holds each group's bucket count. Returns (group..., cuts
-    array<double>) for every group that has values.
+    """Exact cuts per group of ``rows``, whose values are neither NULL nor NaN.
+
+    ``rows`` is read three times, so it should be a written table or cheap to
+    compute. ``buckets`` is a number, or the name of a group column that holds each
+    group's bucket count. ``groups`` is an upper bound of the number of groups, if
+    known. ``blocks`` splits the values of a cell that are sorted in one task; None
+    chooses it by their number. Returns (group..., cuts array<double>) for every
+    group that has values.
     """
+    g = list(group_cols)
     if isinstance(buckets, int) and buckets < 2:
-        return values.groupBy(*group_cols).agg(F.array().cast("array<double>").alias("cuts"))
-    b = F.col(buckets) if isinstance(buckets, str) else F.lit(int(buckets))
-    b_sql = f"`{buckets}`" if isinstance(buckets, str) else str(int(buckets))
-    rt = running_totals(values, group_cols, value_col, [weight_col], blocks)
-    cum, w, n = F.col(f"cum_{weight_col}"), F.col(f"at_{weight_col}"), F.col(f"total_{weight_col}")
-    first_k = F.floor((cum - w) * b / n).cast("long") + 1
-    # integer division keeps c*B >= k*n exact
-    last_k = F.least(F.expr(f"(cum_{weight_col} * {b_sql}) div total_{weight_col}"), b - 1)
-    # every k in 1..B-1 is owned by exactly one distinct value, so each group
-    # with values gets at least one cut
-    owners = rt.where(first_k <= last_k)
-    return owners.groupBy(*group_cols).agg(
-        F.array_sort(F.collect_set(F.col(value_col).cast("double"))).alias("cuts")
-    )
+        return rows.groupBy(*g).agg(F.array().cast("array<double>").alias("cuts"))
+    b = f"`{buckets}`" if isinstance(buckets, str) else str(int(buckets))
+    # the cuts k with before < k*n/B <= upto; integer division keeps this exact
+    has_cut = f"(upto - own) * {b} div n + 1 <= least(upto * {b} div n, {b} - 1)"
+
+    probs = [i / CELLS for i in range(1, CELLS)]
+    bounds = rows.groupBy(*g).agg(F.percentile_approx(value_col, probs, 10 * CELLS).alias("_bounds"))
+    if groups is None:
+        bounds = checkpointed(bounds)
+        groups = bounds.count()
+    celled = in_cells(rows.select(*g, value_col), bounds, g, value_col, groups)
+    in_order = Window.partitionBy(*g).orderBy("_cell")
+    cells = celled.groupBy(*g, "_cell").agg(F.count("*").alias("own"))
+    cells = cells.withColumns({"upto": F.sum("own").over(in_order), "n": F.sum("own").over(Window.partitionBy(*g))})
+    cells = cells.where(has_cut).select(*g, "_cell", (F.col("upto") - F.col("own")).alias("_before"), F.col("n").alias("_n"))
+
+    # a cell with a cut has one value or about n / CELLS rows
+    values = join_groups(celled, cells, [*g, "_cell"], size=groups * CELLS // 32)
+    values = values.groupBy(*g, "_cell", "_before", "_n", value_col).agg(F.count("*").alias("w"))
+    totals = running_totals(values, [*g, "_cell"], value_col, ["w"], blocks)
+    owners = totals.withColumns({"own": F.col("at_w"), "upto": F.col("_before") + F.col("cum_w"), "n": F.col("_n")}).where(has_cut)
+    return owners.groupBy(*g).agg(F.array_sort(F.collect_set(F.col(value_col).cast("double"))).alias("cuts"))
 
 
 def approx_cuts(
@@ -86,17 +118,6 @@ def bucket_of(cuts: Column, value: Column, buckets: int) -> Column:
     return F.when(v.isNull(), F.lit(-1)).otherwise(found)
 
 
-def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
-    """Rows per (group, distinct non-missing value), as ``w``."""
-    v = F.nanvl(F.col(value_col).cast("double"), F.lit(None).cast("double"))
-    return (
-        df.select(*group_cols, v.alias(value_col))
-        .where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
-
-
 def cuts_for(
     df: DataFrame,
     group_cols: list[str],
@@ -106,7 +127,8 @@ def cuts_for(
     blocks: int | None = DEFAULT_BLOCKS,
 ) -> DataFrame:
     """Cuts of ``value_col`` per group of raw rows, exact when relative_error is 0."""
+    v = F.nanvl(F.col(value_col).cast("double"), F.lit(None).cast("double"))
+    present = df.select(*group_cols, v.alias(value_col)).where(F.col(value_col).isNotNull())
     if relative_error and relative_error > 0:
-        v = F.nanvl(F.col(value_col).cast("double"), F.lit(None).cast("double"))
-        return approx_cuts(df.select(*group_cols, v.alias(value_col)), group_cols, value_col, buckets, relative_error)
-    return exact_cuts(value_counts(df, group_cols, value_col), group_cols, value_col, "w", buckets, blocks)
+        return approx_cuts(present, group_cols, value_col, buckets, relative_error)
+    return exact_cuts(present, group_cols, value_col, buckets, blocks=blocks)

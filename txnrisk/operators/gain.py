@@ -1,8 +1,8 @@
 """Information gain of features about a label, for any number of groups.
 
-Rows are unpivoted to a long (group, feature, value, label) form and counted
-once per distinct value. Numeric values are bucketed by exact or approximate
-quantile cuts fitted per (group, feature); missing values form bucket -1.
+Rows are unpivoted to a long (group, feature, value, label) form. Numeric values
+are bucketed by exact or approximate quantile cuts fitted per (group, feature), and
+rows are counted straight into the buckets; missing values form bucket -1.
 Categorical values are branches as stored, NULL being its own branch. The
 per-branch label counts then give the conditional entropy and the gain
 
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,10 +50,6 @@ def long_features(df: DataFrame, spec: FeatureSpec, keep_cols: list[str]) -> Dat
     return df.select(*keep_cols, F.inline(F.array(*entries)))
 
 
-# Branch-count tables up to this many rows are processed in a single partition.
-SINGLE_PARTITION_ROWS = 1_000_000
-
-
 @dataclass
 class Binned:
     """Per-branch label counts and the cuts that define numeric branches.
@@ -65,32 +60,19 @@ class Binned:
 
     stats: DataFrame
     cuts: DataFrame
-    counted: DataFrame | None = None
-
-    def release(self) -> None:
-        """Drop whatever of this result is cached."""
-        for df in (self.counted, self.stats, self.cuts):
-            if df is not None and df.storageLevel.useMemory:
-                df.unpersist()
-
-    def cache_small(self, single_partition_rows: int = SINGLE_PARTITION_ROWS) -> "Binned":
-        """Cache the cuts and branch counts so the gain and child queries that
-        follow read them once.
-
-        When the branch counts hold at most ``single_partition_rows`` rows they
-        are kept in one partition, so every later aggregation, window and join
-        on them runs without a shuffle. Larger tables (many categories) keep
-        the spread of their grouping keys.
-        """
-        self.cuts = self.cuts.persist(StorageLevel.MEMORY_AND_DISK)
-        spread = self.stats.persist(StorageLevel.MEMORY_AND_DISK)
-        if spread.count() <= single_partition_rows:
-            self.stats = spread.coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
-            self.stats.count()
-            spread.unpersist()
-        else:
-            self.stats = spread
-        return self
+
+
+def count_branches(long: DataFrame, cuts: DataFrame, group_cols: list[str], spec: FeatureSpec, label: str, buckets: int, size: int) -> DataFrame:
+    """Rows of the long form per (group, feature, branch, label); ``size`` bounds the rows of ``cuts``."""
+    g = list(group_cols)
+    is_cat = F.col("feature").isin(list(spec.categorical)) if spec.categorical else F.lit(False)
+    bucket = F.when(is_cat, F.lit(None).cast("int")).otherwise(bucket_of(F.col("cuts"), F.col("num"), buckets))
+    return (
+        join_groups(long, cuts, [*g, "feature"], "left", size)
+        .withColumn("bucket", bucket)
+        .groupBy(*g, "feature", "cat", "bucket", label)
+        .agg(F.count("*").alias("n"), F.min("num").alias("lo"), F.max("num").alias("hi"))
+    )
 
 
 def bin_long(
@@ -101,37 +83,20 @@ def bin_long(
     buckets: int,
     relative_error: float = 0.0,
     blocks: int | None = DEFAULT_BLOCKS,
-    materialize: str | None = "checkpoint",
 ) -> Binned:
     """Count rows per (group, feature, branch, label) from the long form.
 
-    The per-value counts feed both the cuts and the branch counts, so they are
-    materialized once: written to the checkpoint folder ("checkpoint"), or
-    cached ("persist") when the caller's input is itself a written table and a
-    lost block is cheap to recompute; call ``release`` when done.
+    ``long`` is read for the cuts and again for the counts, so it should come from a
+    written table by projections alone.
     """
-    g = list(group_cols)
-    counted = long.groupBy(*g, "feature", "num", "cat", label).agg(F.count(F.lit(1)).alias("n"))
-    if materialize == "checkpoint":
-        counted = checkpointed(counted)
-    elif materialize == "persist":
-        counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
-    numeric = counted.where(F.col("num").isNotNull())
+    by_feature = [*group_cols, "feature"]
+    numeric = long.where(F.col("num").isNotNull()).select(*by_feature, "num")
     if relative_error and relative_error > 0:
-        cuts = approx_cuts(long.where(F.col("num").isNotNull()), [*g, "feature"], "num", buckets, relative_error)
+        cuts = approx_cuts(numeric, by_feature, "num", buckets, relative_error)
     else:
-        cuts = exact_cuts(numeric.select(*g, "feature", "num", "n"), [*g, "feature"], "num", "n", buckets, blocks)
-    # one row per group and feature; the per-value counts would otherwise be shuffled by a few keys
-    cuts = checkpointed(cuts) if materialize == "checkpoint" else cuts.persist(StorageLevel.MEMORY_AND_DISK)
-    is_cat = F.col("feature").isin(list(spec.categorical)) if spec.categorical else F.lit(False)
-    bucket = F.when(is_cat, F.lit(None).cast("int")).otherwise(bucket_of(F.col("cuts"), F.col("num"), buckets))
-    stats = (
-        join_groups(counted, cuts, [*g, "feature"], "left", cuts.count())
-        .withColumn("bucket", bucket)
-        .groupBy(*g, "feature", "cat", "bucket", label)
-        .agg(F.sum("n").alias("n"), F.min("num").alias("lo"), F.max("num").alias("hi"))
-    )
-    return Binned(stats, cuts, counted)
+        cuts = exact_cuts(numeric, by_feature, "num", buckets, blocks=blocks)
+    cuts = checkpointed(cuts)
+    return Binned(count_branches(long, cuts, group_cols, spec, label, buckets, cuts.count()), cuts)
 
 
 def bin_features(
@@ -142,7 +107,9 @@ def bin_features(
     relative_error: float = 0.0,
     blocks: int | None = DEFAULT_BLOCKS,
 ) -> Binned:
-    long = long_features(df, spec, [*group_cols, spec.label])
+    """Branch counts of the features of ``df``, whose needed columns are written once."""
+    rows = checkpointed(df.select(*group_cols, spec.label, *[f for f in spec.features if f not in group_cols]))
+    long = long_features(rows, spec, [*group_cols, spec.label])
     return bin_long(long, group_cols, spec, spec.label, buckets, relative_error, blocks)
 
 

@@ -10,12 +10,13 @@ block's offset. The result is exact; only the block sizes are approximate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-import math
-
 from txnrisk.operators.joins import join_groups
+from txnrisk.operators.materialize import checkpointed
 
 # Largest number of distinct values one window task sorts before the values
 # of a group are spread over blocks.
@@ -23,11 +24,10 @@ VALUES_PER_BLOCK = 2_000_000
 DEFAULT_BLOCKS = None
 
 
-def blocks_needed(df: DataFrame, group_cols: list[str], per_block: int = VALUES_PER_BLOCK) -> int:
-    """Blocks for the largest group of ``df`` so no block exceeds ``per_block`` rows."""
-    sizes = df.groupBy(*group_cols).count() if group_cols else df.groupBy().count()
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    return max(1, math.ceil(largest / per_block))
+def group_sizes(df: DataFrame, group_cols: list[str]) -> tuple[int, int]:
+    """Number of groups of ``df``, and rows of the largest."""
+    row = df.groupBy(*group_cols).count().agg(F.count("*"), F.max("count")).first()
+    return row[0], row[1] or 0
 
 
 def count_at_most(sorted_values: Column, v: Column, max_size: int) -> Column:
@@ -62,12 +62,15 @@ def running_totals(
     rows with exactly this order value) and ``total_<w>`` (the group's total).
 
     Order values must be non-NULL; rows may repeat an order value, and all rows
-    with one value share its totals. ``blocks`` of None sizes the blocks from
-    the data.
+    with one value share its totals. ``blocks`` of None writes ``df`` once and sizes
+    the blocks from it.
     """
     g = list(group_cols)
+    groups = None
     if blocks is None and g:
-        blocks = blocks_needed(df, g)
+        df = checkpointed(df)
+        groups, largest = group_sizes(df, g)
+        blocks = max(1, math.ceil(largest / VALUES_PER_BLOCK))
     if not g:
         keyed = df.withColumn("_all", F.lit(0))
         out = running_totals(keyed, ["_all"], order_col, weight_cols, blocks)
@@ -88,7 +91,7 @@ def running_totals(
         F.array_sort(F.array_distinct(F.percentile_approx(order_col, probs, blocks * 20))).alias("_bounds")
     )
     with_block = (
-        join_groups(df, bounds, g)
+        join_groups(df, bounds, g, size=groups and groups * blocks)
         .withColumn("_block", count_at_most(F.col("_bounds"), F.col(order_col), blocks - 1))
         .drop("_bounds")
     )
@@ -116,7 +119,7 @@ def running_totals(
         *[(F.sum(f"_block_{w}").over(ordered_blocks) - F.col(f"_block_{w}")).alias(f"_offset_{w}") for w in weight_cols],
         *[F.sum(f"_block_{w}").over(whole).alias(f"total_{w}") for w in weight_cols],
     )
-    out = join_groups(local, offsets, [*g, "_block"])
+    out = join_groups(local, offsets, [*g, "_block"], size=groups and groups * blocks)
     return out.select(
         *df.columns,
         *[(F.col(f"_offset_{w}") + F.col(f"_local_{w}")).alias(f"cum_{w}") for w in weight_cols],

@@ -2,21 +2,23 @@
 
 Keyed splits hash the row key with a salt, so a row's side never depends on
 row order, partitioning or re-deliveries. The exact holdout takes exactly
-ceil(share*n) rows by the order (hash, key) without a global sort: a
-histogram of the top 16 hash bits finds the one bucket that holds the
-boundary, and only that bucket (about n/65536 rows) is ranked.
+ceil(share*n) rows by the order (hash, key) without a global sort: a histogram of
+the upper 16 hash bits, then one of the lower 16 bits inside the bucket that holds
+the boundary, find the boundary's hash. Only rows with exactly that hash, about one
+in 4 billion, are put in order.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.hashing import in_train_side, keyed_hash
 
-PREFIX_BITS = 16
+HASH_BITS = 32
+DIGIT_BITS = 16
 
 
 def hash_split(df: DataFrame, key: str, salt, train_share: float) -> DataFrame:
@@ -34,26 +36,25 @@ def holdout_condition(df: DataFrame, key: str, salt, share: float) -> Column:
     """Condition that is true for exactly ceil(share*n) rows of ``df``: the first
     ones by (H(salt, key), key). ``df`` must hold each key once."""
     h = keyed_hash(salt, key)
-    keyed = df.select(F.col(key).alias("_key"), h.alias("_h"))
-    n = keyed.count()
-    k = _ceil_share(share, n)
-    if k <= 0:
-        return F.lit(False)
-    if k >= n:
-        return F.lit(True)
-    prefix = F.shiftright(F.col("_h"), 32 - PREFIX_BITS)
-    hist = keyed.groupBy(prefix.alias("_p")).agg(F.count(F.lit(1)).alias("c")).orderBy("_p").collect()
-    before, boundary, need = 0, None, 0
-    for row in hist:
-        if before + row["c"] >= k:
-            boundary, need = row["_p"], k - before
-            break
-        before += row["c"]
-    in_bucket = keyed.where(prefix == boundary)
-    ranked = in_bucket.withColumn("_r", F.row_number().over(Window.orderBy("_h", "_key")))
-    last = ranked.where(F.col("_r") == need).select("_h", "_key").first()
-    h_star, key_star = last["_h"], last["_key"]
-    return (h < F.lit(h_star)) | ((h == F.lit(h_star)) & (F.col(key) <= F.lit(key_star)))
+    rows = df.select(F.col(key).alias("_key"), h.alias("_h"))
+    need, boundary = None, 0
+    for shift in range(HASH_BITS - DIGIT_BITS, -1, -DIGIT_BITS):
+        digit = F.shiftright("_h", shift)
+        counts = rows.groupBy(digit.alias("d")).agg(F.count("*").alias("c")).orderBy("d").collect()
+        if need is None:
+            n = sum(r["c"] for r in counts)
+            need = _ceil_share(share, n)
+            if need <= 0:
+                return F.lit(False)
+            if need >= n:
+                return F.lit(True)
+        for boundary, c in counts:
+            if need <= c:
+                break
+            need -= c
+        rows = rows.where(digit == boundary)
+    last = rows.orderBy("_key").limit(need).agg(F.max("_key")).first()[0]
+    return (h < boundary) | ((h == boundary) & (F.col(key) <= F.lit(last)))
 
 
 def exact_holdout(df: DataFrame, key: str, salt=0, share: float = 0.1) -> DataFrame:

@@ -5,9 +5,9 @@ level handles all open nodes at once:
 
 1. rows of the nodes that may split are unpivoted to (node, feature, value,
    label), skipping features already used on the node's path;
-2. one grouped aggregation counts rows per (node, feature, value, label);
-   cuts per (node, feature) come from those counts (exact by default), and
-   the bucketed counts give gains per (node, feature);
+2. cuts per (node, feature) are selected from the rows (exact by default), and
+   one grouped aggregation counts the rows per bucket and label, which gives
+   gains per (node, feature);
 3. the best feature per node (highest gain, ties to the earlier feature) and
    its branch count reach the driver: at most one row per open node;
 4. the node cap is applied in (n descending, path) order, and the children of
@@ -32,6 +32,7 @@ import json
 import logging
 import time
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -39,8 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.binning import approx_cuts, bucket_of, exact_cuts
-from txnrisk.operators.gain import Binned, branch_totals, feature_ordinal, gains, long_features, rank_features
-from txnrisk.operators.joins import join_groups
+from txnrisk.operators.gain import Binned, branch_totals, count_branches, feature_ordinal, gains, long_features, rank_features
 from txnrisk.operators.prefix import VALUES_PER_BLOCK
 from txnrisk.schema import TREE_NODE_COLUMNS, TREE_NODE_DDL, FeatureSpec
 from txnrisk.session import run_dir
@@ -557,40 +557,26 @@ def fit_trees(runs: list[tuple[DataFrame, TreeParams]], spec: FeatureSpec, work_
 def _level_binning(long: DataFrame, open_nodes, params, spec, label) -> Binned:
     """Branch label counts and cuts per (node, feature) for the open nodes of all trees.
 
-    Each row carries its node's bucket count in ``_buckets``. Exact cuts come
-    from the per-value counts; nodes of trees with approximate cuts get them
-    from the percentile sketch, one aggregation per (buckets, error) setting.
+    Each row carries its node's bucket count in ``_buckets``. Nodes of trees with
+    approximate cuts get them from the percentile sketch, one aggregation per
+    (buckets, error) setting. Both results are cached, as several decisions read them.
     """
     g = ["_node", "_buckets"]
-    counted = long.groupBy(*g, "feature", "num", "cat", label).agg(F.count(F.lit(1)).alias("n"))
-    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
-    largest = max(n.n for n in open_nodes)
-    blocks = int(max(1, -(-largest // VALUES_PER_BLOCK)))
-    exact_ids = [n.node_id for n in open_nodes if not params[n.tree].relative_error]
-    cut_parts = []
-    if exact_ids:
-        numeric = counted.where(F.col("num").isNotNull())
-        if len(exact_ids) < len(open_nodes):
-            numeric = numeric.where(F.col("_node").isin(exact_ids))
-        cut_parts.append(exact_cuts(numeric.select(*g, "feature", "num", "n"), [*g, "feature"], "num", "n", "_buckets", blocks))
-    settings = sorted({(params[n.tree].buckets, params[n.tree].relative_error) for n in open_nodes if params[n.tree].relative_error})
-    for buckets, error in settings:
-        ids = [n.node_id for n in open_nodes if (params[n.tree].buckets, params[n.tree].relative_error) == (buckets, error)]
-        rows = long.where(F.col("num").isNotNull() & F.col("_node").isin(ids))
-        cut_parts.append(approx_cuts(rows, [*g, "feature"], "num", buckets, error))
-    cuts = cut_parts[0]
-    for part in cut_parts[1:]:
-        cuts = cuts.unionByName(part)
-    max_buckets = max(p.buckets for p in params)
-    is_cat = F.col("feature").isin(list(spec.categorical)) if spec.categorical else F.lit(False)
-    bucket = F.when(is_cat, F.lit(None).cast("int")).otherwise(bucket_of(F.col("cuts"), F.col("num"), max_buckets))
-    stats = (
-        join_groups(counted, cuts, [*g, "feature"], "left", len(open_nodes) * len(spec.numeric))
-        .withColumn("bucket", bucket)
-        .groupBy(*g, "feature", "cat", "bucket", label)
-        .agg(F.sum("n").alias("n"), F.min("num").alias("lo"), F.max("num").alias("hi"))
-    )
-    return Binned(stats, cuts, counted)
+    by_feature = [*g, "feature"]
+    numeric = long.where(F.col("num").isNotNull()).select(*by_feature, "num")
+    size = len(open_nodes) * len(spec.numeric)
+    parts = []
+    for buckets, error in sorted({(params[n.tree].buckets if params[n.tree].relative_error else 0, params[n.tree].relative_error) for n in open_nodes}):
+        mine = [n for n in open_nodes if params[n.tree].relative_error == error and buckets in (0, params[n.tree].buckets)]
+        rows = numeric if len(mine) == len(open_nodes) else numeric.where(F.col("_node").isin([n.node_id for n in mine]))
+        if error:
+            parts.append(approx_cuts(rows, by_feature, "num", buckets, error))
+        else:
+            few = max(n.n for n in mine) <= VALUES_PER_BLOCK
+            parts.append(exact_cuts(rows, by_feature, "num", "_buckets", size, 1 if few else None))
+    cuts = reduce(DataFrame.unionByName, parts).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = count_branches(long, cuts, g, spec, label, max(p.buckets for p in params), size)
+    return Binned(stats.persist(StorageLevel.MEMORY_AND_DISK), cuts)
 
 
 def _literal_map(mapping: dict, value_type: str) -> Column:
@@ -622,9 +608,6 @@ def _best_splits(spark, level_rows, open_nodes, spec, params, bit, rooms: dict)
     long = long.where((F.col("_used").bitwiseAND(feature_bit)) == 0).drop("_used")
     binned = _level_binning(long, open_nodes, params, spec, label)
     try:
-        started = time.time()
-        binned.cache_small()
-        cached = time.time()
         stats = binned.stats.drop("_buckets")
         gain_df = gains(stats, ["_node"], label)
         best_rows = (
@@ -643,9 +626,9 @@ def _best_splits(spark, level_rows, open_nodes, spec, params, bit, rooms: dict)
                 best[r["_node"]].setdefault("children", []).append(r.asDict())
             for r in binned.cuts.drop("_buckets").where(picked).collect():
                 best[r["_node"]]["cuts"] = list(r["cuts"] or [])
-        log.debug("branch counts %.2fs, decisions %.2fs", cached - started, time.time() - cached)
     finally:
-        binned.release()
+        binned.stats.unpersist()
+        binned.cuts.unpersist()
     return best
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.gain import bin_long, gains, rank_features
+from txnrisk.operators.materialize import checkpointed
 from txnrisk.schema import FeatureSpec
 from txnrisk.sources.tables import read_table
 
@@ -52,7 +53,7 @@ def document_label_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         joined.where(F.col(t).isNotNull()).select(F.lit(t).alias("target"), "lang", "source", "n_chars", F.col(t).alias("y"))
         for t in DOCUMENT_TARGETS
     ]
-    rows = per_target[0].unionByName(per_target[1])
+    rows = checkpointed(per_target[0].unionByName(per_target[1]))
     entries = [
         F.struct(F.lit("lang").alias("feature"), F.lit(None).cast("double").alias("num"), F.col("lang").alias("cat")),
         F.struct(F.lit("source").alias("feature"), F.lit(None).cast("double").alias("num"), F.col("source").alias("cat")),

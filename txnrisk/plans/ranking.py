@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.binning import bucket_of, cuts_for
 from txnrisk.operators.gain import bin_features, branch_totals, gains, rank_features
+from txnrisk.operators.materialize import checkpointed
 from txnrisk.operators.profile import require_binary_labels
 from txnrisk.schema import KEY, LABEL, MEASURE_SPEC, MEASURES, TRANSFER_SPEC
 from txnrisk.sources.tables import labelled, model_table, nan_to_null, once_per_key, read_table
@@ -44,10 +45,9 @@ def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_ranking_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the six features with approximate cuts (rank error 0.01 per cut).
 
-    The percentile sketch merges partial results, so cuts cost one
-    aggregation with no sorted window; on very large tables this is the
-    cheaper ranking, and gains differ from the exact ranking only through
-    cut positions within the stated rank error.
+    The cuts come from the percentile sketch alone, so this reads the rows twice less
+    than the exact ranking. Gains differ from it only through cut positions within the
+    stated rank error.
     """
     rows = labelled_model_rows(spark, data_dir)
     binned = bin_features(rows, [], TRANSFER_SPEC, BUCKETS, relative_error=APPROX_ERROR)
@@ -98,6 +98,7 @@ def _measure_values(spark: SparkSession, data_dir: str, label_only: bool) -> Dat
     if label_only:
         rows = labelled(rows)
     entries = [F.struct(F.lit(m).alias("feature"), F.col(m).alias("value")) for m in MEASURES]
+    rows = checkpointed(rows.select(KEY, LABEL, *MEASURES))  # read once for the cuts' sketch, once to count, and so on
     return rows.select(KEY, LABEL, F.inline(F.array(*entries)))
 
 
