@@ -37,6 +37,17 @@ def test_blocks_give_the_same_cuts(spark):
     assert one == many
 
 
+def test_cuts_equal_sorted_values(spark):
+    """Many distinct values, one value that half of the rows have, and a NULL group."""
+    values = [(None, (i * 7919 % 10007) / 7 - 500) for i in range(6000)]
+    values += [(1, 0.0 if i % 2 else float(i * i % 4999)) for i in range(5000)]
+    df = spark.createDataFrame(values, "g int, x double").repartition(5)
+    got = {r.g: r.cuts for r in cuts_for(df, ["g"], "x", 7).collect()}
+    for g in (None, 1):
+        v = sorted(x for h, x in values if h == g)
+        assert got[g] == sorted({v[-(-k * len(v) // 7) - 1] for k in range(1, 7)})
+
+
 def test_approx_cuts_rank_error(spark, sf_mid):
     approx = {r.feature: r.cuts for r in ranking.quantile_cuts_approx(spark, sf_mid).collect()}
     values = ranking._measure_values(spark, sf_mid, label_only=False).where("value is not null and not isnan(value)")
