@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -76,3 +77,13 @@ def test_model_metrics_stream_equals_batch(spark, sf_small, tmp_path):
         _stage(tmp_path, "risk_scores", folder, i)
         jobs.run_model_cells(read_feed(spark, str(folder), files_per_trigger=1), labels, out, ck)
     assert_same(spark.read.parquet(out).toPandas(), scores.confusion_cells(spark, sf_small).toPandas())
+
+
+@pytest.mark.parametrize("job", [jobs.stream_hourly_fraud_counts])
+def test_tables_may_be_folders_of_files(spark, sf_small, tmp_path, job):
+    for name in ("transfers", "risk_scores", "tree_nodes"):
+        table = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got, want = job(spark, str(tmp_path)), job(spark, sf_small)
+    assert want.count() > 0
+    assert_same(got.toPandas(), want.toPandas())

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.sources.tables import table_path
+
 
 def read_feed(spark: SparkSession, folder: str, glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of ``folder`` (optionally those matching ``glob``) as a stream.
@@ -21,6 +25,12 @@ def read_feed(spark: SparkSession, folder: str, glob: str | None = None, files_p
     return stream.schema(schema).parquet(folder)
 
 
+def table_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream, whether it is a single file or a folder of files."""
+    # a stream takes a single file only by a pattern; this one matches nothing else
+    return read_feed(spark, re.sub("t$", "[t]", table_path(data_dir, name)))
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()
