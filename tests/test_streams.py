@@ -79,7 +79,7 @@ def test_model_metrics_stream_equals_batch(spark, sf_small, tmp_path):
     assert_same(spark.read.parquet(out).toPandas(), scores.confusion_cells(spark, sf_small).toPandas())
 
 
-@pytest.mark.parametrize("job", [jobs.stream_hourly_fraud_counts, jobs.stream_model_metrics])
+@pytest.mark.parametrize("job", [jobs.stream_hourly_fraud_counts, jobs.stream_model_metrics, jobs.stream_score_transfers])
 def test_tables_may_be_folders_of_files(spark, sf_small, tmp_path, job):
     for name in ("transfers", "risk_scores", "tree_nodes"):
         table = spark.read.parquet(f"{sf_small}/{name}.parquet")

@@ -9,20 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.sources.tables import table_path
 
 
-def read_feed(spark: SparkSession, folder: str, glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` (optionally those matching ``glob``) as a stream.
+def read_feed(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of the folder ``path``, or of all that a pattern matches, as a stream.
 
     Files are taken oldest first; the schema comes from the files already there.
     """
-    batch = spark.read
-    stream = spark.readStream
-    if glob:
-        batch = batch.option("pathGlobFilter", glob)
-        stream = stream.option("pathGlobFilter", glob)
-    schema = batch.parquet(folder).schema
+    schema = spark.read.parquet(path).schema
+    stream = spark.readStream.schema(schema)
     if files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", files_per_trigger)
-    return stream.schema(schema).parquet(folder)
+    return stream.parquet(path)
 
 
 def table_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
