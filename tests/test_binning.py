@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators.binning import bucket_of, cuts_for
+from txnrisk.operators.binning import bucket_of, cuts_for, exact_cuts
 from txnrisk.plans import ranking
 
 NAN = float("nan")
@@ -77,3 +77,14 @@ def test_approx_ranking_matches_type_gain_and_bounds(spark, sf_mid):
     entropy = ranking.label_entropy(spark, sf_mid).first().entropy
     for r in approx.values():
         assert 0.0 <= r.gain <= entropy + 1e-12
+
+
+def test_many_small_groups_do_not_shuffle_a_large_one(spark, capsys):
+    large = spark.range(20_000).select(F.lit(-1).cast("long").alias("g"), (F.col("id") % 10_000).cast("double").alias("x"))
+    small = spark.range(30_000).select("id", F.explode(F.array(F.lit(1.0), F.lit(2.0))))
+    cuts = exact_cuts(large.union(small), ["g"], "x", 2, blocks=1)
+    cuts.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    got = {r.g: r.cuts for r in cuts.collect()}
+    assert len(got) == 30_001 and got.pop(-1) == [4999.0]
+    assert all(c == [1.0] for c in got.values())

@@ -26,15 +26,18 @@ from txnrisk.operators.prefix import DEFAULT_BLOCKS, running_totals
 
 #: Cells that the values of a group are counted in, a power of two.
 CELLS = 256
+#: Groups of up to so many rows have a single cell, so that bounds stay few however many groups there are.
+SMALL_GROUP = 16 * CELLS
 
 
 def in_cells(rows: DataFrame, bounds: DataFrame, group_cols: list[str], value_col: str, groups: int) -> DataFrame:
     """Add ``_cell``, the number of the group's CELLS - 1 ascending bounds that are <= the value.
 
-    The search halves the range with one projection per step, which Spark compiles.
+    Groups without bounds have the cell 0 alone. The search halves the range with one
+    projection per step, which Spark compiles.
     """
     # a row of bounds takes the room of many plain rows
-    out = join_groups(rows, bounds, group_cols, size=groups * CELLS // 32).withColumn("_cell", F.lit(0))
+    out = join_groups(rows, bounds, group_cols, "left", groups * CELLS // 32).withColumn("_cell", F.lit(0))
     step = CELLS // 2
     while step:
         passed = F.get("_bounds", F.col("_cell") + (step - 1)) <= F.col(value_col)
@@ -68,18 +71,22 @@ def exact_cuts(
     has_cut = f"(upto - own) * {b} div n + 1 <= least(upto * {b} div n, {b} - 1)"
 
     probs = [i / CELLS for i in range(1, CELLS)]
-    bounds = rows.groupBy(*g).agg(F.percentile_approx(value_col, probs, 10 * CELLS).alias("_bounds"))
+    bounds = rows.groupBy(*g).agg(
+        F.percentile_approx(value_col, probs, 10 * CELLS).alias("_bounds"), F.count("*").alias("_rows")
+    )
+    large = groups
     if groups is None:
         bounds = checkpointed(bounds)
-        groups = bounds.count()
-    celled = in_cells(rows.select(*g, value_col), bounds, g, value_col, groups)
+        groups, large = bounds.agg(F.count("*"), F.count_if(F.col("_rows") > SMALL_GROUP)).first()
+    bounds = bounds.where(F.col("_rows") > SMALL_GROUP).drop("_rows")
+    celled = in_cells(rows.select(*g, value_col), bounds, g, value_col, large)
     in_order = Window.partitionBy(*g).orderBy("_cell")
     cells = celled.groupBy(*g, "_cell").agg(F.count("*").alias("own"))
     cells = cells.withColumns({"upto": F.sum("own").over(in_order), "n": F.sum("own").over(Window.partitionBy(*g))})
     cells = cells.where(has_cut).select(*g, "_cell", (F.col("upto") - F.col("own")).alias("_before"), F.col("n").alias("_n"))
 
-    # a cell with a cut has one value or about n / CELLS rows
-    values = join_groups(celled, cells, [*g, "_cell"], size=groups * CELLS // 32)
+    # a cell with a cut has one value, about n / CELLS rows or those of a small group
+    values = join_groups(celled, cells, [*g, "_cell"], size=groups + large * CELLS // 32)
     values = values.groupBy(*g, "_cell", "_before", "_n", value_col).agg(F.count("*").alias("w"))
     totals = running_totals(values, [*g, "_cell"], value_col, ["w"], blocks)
     owners = totals.withColumns({"own": F.col("at_w"), "upto": F.col("_before") + F.col("cum_w"), "n": F.col("_n")}).where(has_cut)

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a grouped table (cuts, bounds, totals) that are broadcast; beyond this it is shuffled.
-BROADCAST_ROWS = 50_000
+# Rows of a grouped table (cuts, bounds, totals) that are broadcast, some 30 MB; beyond this it
+# is shuffled, and all rows of a group meet in one task.
+BROADCAST_ROWS = 200_000
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner", size: int | None = None) -> DataFrame:
