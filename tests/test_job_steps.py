@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.test_grouped_gain import _gains
 from txnrisk.operators import tree
 from txnrisk.operators.gain import bin_features, gains
+from txnrisk.operators.profile import missing_value_profile
 from txnrisk.plans import profiling, ranking, scores, trees
 from txnrisk.schema import MEASURES, TRANSFER_SPEC
 from txnrisk.sources.csv_upload import read_csv_files
@@ -78,3 +79,12 @@ def test_stopped_training_continues(spark, sf_small, monkeypatch):
         trees.fit_main_tree(spark, sf_small, 0.7, params)
     trees.fit_main_tree(spark, sf_small, 0.7, params)
     assert levels[0] == 0 and 0 not in levels[1:]
+
+
+def test_profile_counts_each_column_on_its_own(spark, capsys):
+    nan = float("nan")
+    rows = [("a", 0.0, 1), ("a", -0.0, 0), ("b", nan, None), (None, None, 0), ("b", 2.5, 0)]
+    out = missing_value_profile(spark.createDataFrame(rows, "kind string, x double, y int"), ["x"], ["kind", "y"])
+    out.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert [tuple(r) for r in out.collect()] == [("kind", 1, 0, 0, 2), ("x", 1, 1, 2, 2), ("y", 1, 0, 3, 2)]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.operators.materialize import checkpointed
+
 
 def class_counts(df: DataFrame, label: str) -> DataFrame:
     """Rows per label value (NULL its own row), the labelled total and the class count."""
@@ -63,31 +67,28 @@ def class_balance(df: DataFrame, group: str, label: str, value: str, positive=1)
 
 
 def missing_value_profile(df: DataFrame, numeric: list[str], other: list[str]) -> DataFrame:
-    """NULL, NaN, exact-zero and distinct-value counts per column, in one pass."""
-    aggs, rows = [], []
-    for i, c in enumerate([*other[:1], *numeric, *other[1:]]):
-        col = F.col(c)
-        is_num = c in numeric
-        clean = F.nanvl(col, F.lit(None).cast("double")) if is_num else col
-        aggs += [
-            F.count_if(col.isNull()).alias(f"null_{i}"),
-            (F.count_if(F.isnan(col)) if is_num else F.lit(0).cast("long")).alias(f"nan_{i}"),
-            (F.count_if(col == 0) if is_num or c != other[0] else F.lit(0).cast("long")).alias(f"zero_{i}"),
-            F.count_distinct(clean).alias(f"distinct_{i}"),
-        ]
-        rows.append((c, i))
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.col(f"null_{i}").cast("long").alias("n_null"),
-            F.col(f"nan_{i}").cast("long").alias("n_nan"),
-            F.col(f"zero_{i}").cast("long").alias("n_zero"),
-            F.col(f"distinct_{i}").cast("long").alias("n_distinct"),
+    """NULL, NaN, exact-zero and distinct-value counts per column.
+
+    Each column's values are counted on their own, so a task holds the distinct values
+    of one column at a time. ``df`` is written once, as every column reads it.
+    """
+    rows = checkpointed(df)
+    profiles = []
+    for c in [*other[:1], *numeric, *other[1:]]:
+        value, n = F.col("value"), F.col("n")
+        nan = F.isnan(value) if c in numeric else F.lit(False)
+        zero = value == 0 if c != other[0] else F.lit(False)
+        rows_where = lambda found: F.coalesce(F.sum(F.when(found, n)), F.lit(0)).cast("long")
+        profiles.append(
+            rows.groupBy(F.col(c).alias("value")).agg(F.count("*").alias("n")).agg(
+                F.lit(c).alias("feature"),
+                rows_where(value.isNull()).alias("n_null"),
+                rows_where(nan).alias("n_nan"),
+                rows_where(zero).alias("n_zero"),
+                F.count_if(value.isNotNull() & ~nan).alias("n_distinct"),
+            )
         )
-        for c, i in rows
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def _any(predicates) -> "F.Column":
