@@ -3,7 +3,9 @@
 import math
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from txnrisk.operators.baselines import in_bounded_partitions
 from txnrisk.plans import baselines
 
 
@@ -34,3 +36,11 @@ def test_model_comparison_laws(spark, sf_small):
     assert out.loc["decision_tree"].n_unscored == 0 and out.loc["random_forest"].n_unscored == 0
     again = baselines.model_comparison(spark, sf_small).toPandas().set_index("model")
     pd.testing.assert_series_equal(again.loc["multiway_tree"], out.loc["multiway_tree"])
+
+
+def test_training_rows_are_spread(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    assert in_bounded_partitions(rows, 500) is rows
+    spread = in_bounded_partitions(rows, 100)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110

@@ -7,6 +7,7 @@ quantile bins, so they are approximate by design.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
@@ -15,6 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# MLlib keeps every training row with one sample weight per tree, about 500 bytes for
+# 100 trees, and reads a whole partition of them in one task.
+ROWS_PER_PARTITION = 200_000
+
 
 @dataclass(frozen=True)
 class BaselineParams:
@@ -30,6 +35,13 @@ def assemble(df: DataFrame, features: list[str], label: str) -> DataFrame:
     return assembler.transform(df).withColumn("label", F.col(label).cast("double"))
 
 
+def in_bounded_partitions(df: DataFrame, most: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` with about ``most`` rows in a partition at most; unchanged if it is so already."""
+    sizes = df.groupBy(F.spark_partition_id()).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return df.repartition(math.ceil(total / most)) if (largest or 0) > most else df
+
+
 def _predictions(model, test: DataFrame, keep: list[str]) -> DataFrame:
     scored = model.transform(test)
     return scored.select(
@@ -62,5 +74,5 @@ def fit_predict_forest(train: DataFrame, test: DataFrame, features: list[str], l
         maxBins=params.max_bins,
         seed=params.seed,
     )
-    model = learner.fit(assemble(train, features, label))
+    model = learner.fit(assemble(in_bounded_partitions(train), features, label))
     return _predictions(model, assemble(test, features, label), keep)
