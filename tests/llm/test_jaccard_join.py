@@ -3,11 +3,13 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from txnrisk.llm.components import connected_components
-from txnrisk.llm.jaccard_join import near_duplicate_groups, similar_documents
-from txnrisk.llm.tables import LAST_ID
+from txnrisk.llm.jaccard_join import met_often, near_duplicate_groups, similar_documents, split_rows
+from txnrisk.llm.tables import LAST_ID, probably_in
 
 
 def gram_set(text):
@@ -68,3 +70,24 @@ def test_long_chain_is_one_component(spark):
 def test_table(spark, sf_small):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()]
     assert sorted(tuple(r) for r in near_duplicate_groups(spark, sf_small).collect()) == expected(docs)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 20])
+def test_copies_of_one_set_do_not_share_grams(size):
+    rows = [(None, 1), (None, 1), (5, 1), (5, 1), (5, 1), (6, 1), (6, 1), (6, 2), (6, 2), (6, 3), (7, 3), (8, 1), (8, 3)]
+    table = pa.table({"gram": pa.array([g for g, _ in rows], pa.int64()), "node": pa.array([n for _, n in rows], pa.int64())})
+    kept = [r for b in split_rows(iter(table.to_batches(max_chunksize=size))) for r in zip(*b.to_pydict().values())]
+    assert kept == [(None, 1), (None, 1), (6, 1), (6, 2), (6, 3), (8, 1), (8, 3)]
+
+
+def test_sets_that_share_a_short_passage_leave(spark):
+    # a similar set has at least 300 of 400 grams, so its prefix has 9 spare ones
+    rows = [(g, 1, 400) for g in range(9)] + [(g, 2, 400) for g in range(10)] + [(1, 3, 20)]
+    kept = met_often(spark.createDataFrame(rows, "gram long, node long, size long"), 75)
+    assert {r.node for r in kept.collect()} == {2, 3} and kept.count() == 11
+
+
+def test_filter_keeps_all_named_rows(spark):
+    rows = spark.range(100_000).withColumn("tag", F.col("id") % 7)
+    kept = probably_in(rows, rows.where("id % 100 = 0"), ["id", "tag"])
+    assert kept.columns == ["id", "tag"] and kept.where("id % 100 = 0").count() == 1000 and kept.count() < 3000

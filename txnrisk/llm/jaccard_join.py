@@ -2,10 +2,12 @@
 
 Two sets with a Jaccard similarity of 3/4 or more share one of their first
 grams in any order that all documents keep, if enough of them are taken: the
-prefix, about a quarter of the set. The order puts the corpus's most frequent
+prefix, about a quarter of the set. Each further gram in the prefixes is one more
+that they must share. The order puts the corpus's most frequent
 grams last, so passages that many documents quote hardly bring them together.
 
-Documents that meet in a prefix gram are candidates. First each is compared with
+Documents that meet in enough prefix grams are candidates; the rest, most of a corpus,
+leave before their sets are written. First each candidate is compared with
 a few others, in rounds: members of the group most common among those that share
 its grams. That already ties large groups of copies together. Then
 whatever still stands apart is compared with all others of its grams, unless their
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import LOWER, NOT_SPACE, RangeHashes, concat_ranges, mix64, text_slices, word_bounds, word_codes
 from txnrisk.llm.components import connected_components
-from txnrisk.llm.tables import LAST_ID, forget, id_order, saved, text_tag
+from txnrisk.llm.tables import LAST_ID, forget, id_order, probably_in, saved, text_tag
 from txnrisk.sources.tables import read_table
 
 GRAM_WORDS = 5
@@ -38,8 +40,13 @@ FILTER_BITS = 1 << 22
 #: Rounds in which each set is compared with a few others before all that are left are, and how many.
 STAR_ROUNDS = 2
 STAR_HUBS = 3
+#: In these rounds, sets of more than ``SMALL_SET`` grams are looked up by one in so many of them.
+STAR_SHARE = 8
+SMALL_SET = 64
 #: Columns of a set's parity bits, 64 in each.
 PARITY = [f"parity{k}" for k in range(8)]
+#: A prefix has one gram more for so many grams of its set.
+GRAMS_PER_SPARE = 32
 #: Bytes of a gram's hash that a set keeps.
 GRAM_BYTES = 6
 #: Partners of one document that are compared in one task.
@@ -104,7 +111,7 @@ def prefix_rows(texts: DataFrame, frequent: np.ndarray, words: int, percent: int
                 )
                 last = shared.value[(grams & np.uint64(FILTER_BITS - 1)).view(np.int64)]
                 order = np.lexsort((grams, last, row))
-                prefix = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+                prefix = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1 + sizes // GRAMS_PER_SPARE, 0)
                 fresh = np.zeros(n, bool)
                 fresh[np.unique(nodes, return_index=True)[1]] = True
                 fresh &= ~np.isin(nodes, seen)
@@ -122,24 +129,36 @@ def prefix_rows(texts: DataFrame, frequent: np.ndarray, words: int, percent: int
 
 
 def split_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by gram: the documents' own, and those whose gram stands in a neighbouring row too."""
+    """Of rows sorted by gram and node: the documents' own, and one for each set of the grams that several sets have."""
     last = None  # the row before the batch and whether it was given out
     for batch in batches:
         if not batch.num_rows:
             continue
         if last is not None:
             batch = pa.Table.from_batches([last[0], batch]).combine_chunks().to_batches()[0]
-        grams = batch.column("gram")
-        own = grams.is_null().to_numpy(zero_copy_only=False)
-        values = grams.fill_null(0).to_numpy()
-        same = np.zeros(len(values) + 1, bool)
-        same[1:-1] = (values[1:] == values[:-1]) & ~own[1:] & ~own[:-1]
+        own = batch.column("gram").is_null().to_numpy(zero_copy_only=False)
+        grams, nodes = batch.column("gram").fill_null(0).to_numpy(), batch.column("node").to_numpy()
+        new = np.ones(len(grams), bool)
+        new[1:] = (grams[1:] != grams[:-1]) | (nodes[1:] != nodes[:-1]) | own[1:] | own[:-1]
+        batch, own, grams = batch.filter(pa.array(new)), own[new], grams[new]
+        same = np.zeros(len(grams) + 1, bool)
+        same[1:-1] = (grams[1:] == grams[:-1]) & ~own[1:] & ~own[:-1]
         keep = own | same[:-1] | same[1:]
         if last is not None and last[1]:
             keep[0] = False
         given = bool(keep[-1]) or last is not None and last[1] and len(keep) == 1
         yield batch.filter(pa.array(keep))
-        last = (batch.slice(len(values) - 1), given)
+        last = (batch.slice(len(grams) - 1), given)
+
+
+def met_often(shared: DataFrame, percent: int) -> DataFrame:
+    """Rows of the sets that share as many prefix grams as they must with any similar one.
+
+    That has at least ``percent`` of their size, so its prefix has that many spare grams.
+    """
+    needed = 1 + F.floor(F.ceil(percent * F.col("size") / 100) / GRAMS_PER_SPARE)
+    often = shared.groupBy("node", "size").agg(F.count("*").alias("n")).where(F.col("n") >= needed)
+    return shared.join(often.select("node"), "node", "left_semi")
 
 
 def pack_grams(grams: np.ndarray) -> bytes:
@@ -205,7 +224,8 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
     partners = pairs.join(hubs, "hub").select("hub", part, F.lit(1).alias("role"), "node")
     own = hubs.select("hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("role"), F.col("hub").alias("node"))
-    rows = own.union(partners).join(sets.select("node", "grams"), "node").select("hub", "part", "role", "node", "grams")
+    rows = own.union(partners)
+    rows = rows.join(probably_in(sets.select("node", "grams"), rows, ["node"]), "node").select("hub", "part", "role", "node", "grams")
     links = saved(
         rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "role", "grams").mapInArrow(lambda it: compare_sets(it, percent), "a long, b long"),
         "gram-links",
@@ -256,19 +276,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(id_order(id_col).alias("id"), text_tag(text_col).alias("tag"), F.col(text_col).alias("text"))
     rows = prefix_rows(texts, frequent_grams(texts, words), words, percent)
     whole = F.when(F.col("gram").isNull(), F.col("node")).otherwise(F.col("gram"))
-    held = rows.withColumn("key", whole).repartition("key").sortWithinPartitions("gram")
+    held = rows.withColumn("key", whole).repartition("key").sortWithinPartitions("gram", "node")
     grams = saved(held.mapInArrow(split_rows, "id long, tag long, node long, size long, gram long, place int"), "grams")
-    own, shared = grams.where("gram is null"), grams.where("gram is not null").select("gram", "node", "size", "place")
+    own = grams.where("gram is null")
+    shared = saved(met_often(grams.where("gram is not null").select("gram", "node", "size", "place"), percent), "gram-shared")
 
     first = own.groupBy("node").agg(F.min(F.struct("id", "tag")).alias("at")).join(shared.select("node").distinct(), "node").select("at.*", "node")
-    sets = saved(set_table(texts.join(first.hint("shuffle_hash"), ["id", "tag"]), words), "gram-sets")
+    first = saved(first, "gram-owners")
+    sets = saved(set_table(probably_in(texts, first, ["id", "tag"]).join(first.hint("shuffle_hash"), ["id", "tag"]), words), "gram-sets")
+    forget(first)
 
     def may_link(a: str, b: str):
         size, rest = (lambda t: F.col(f"{t}.size")), (lambda t: F.col(f"{t}.size") - F.col(f"{t}.place"))
         return (100 + percent) * F.least(rest(a), rest(b)) >= percent * (size(a) + size(b))
 
     # few partners each: every gram offers sets of its most common component, by chance, and a set takes those it meets most often
-    apart, links, tested, written = shared.withColumn("label", F.col("node")), None, None, []
+    some = shared.where((F.col("size") <= SMALL_SET) | (F.pmod("gram", F.lit(STAR_SHARE)) == 0))
+    apart, links, tested, written = some.withColumn("label", F.col("node")), None, None, []
     for turn in range(STAR_ROUNDS):
         by_chance = [F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(k)), "node", "size", "place", "label")) for k in range(STAR_HUBS)]
         if links is None:  # no components yet
@@ -285,9 +309,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         tested = pairs if tested is None else tested.union(pairs)
         links = found if links is None else links.union(found)
         labels = connected_components(links)
-        rest = still_apart(shared, labels)
-        if turn == STAR_ROUNDS - 1:
-            rest = rest.join(sets.select("node", *PARITY), "node")
+        if turn < STAR_ROUNDS - 1:
+            rest = still_apart(some, labels)
+        else:
+            rest = still_apart(shared, labels).join(sets.select("node", *PARITY), "node")
         written += [pairs, found]
         rest = saved(rest, "gram-rest")
         if turn:
@@ -307,7 +332,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     least = grouped.where("size > 0").groupBy("label").agg(F.min("id").alias("least"))
     component = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("id"))
     groups = saved(grouped.join(least, "label", "left").select("id", "tag", F.col("size").alias("n_grams"), component.alias("component")), "gram-groups")
-    forget(grams)
+    forget(grams, shared)
     return groups
 
 
