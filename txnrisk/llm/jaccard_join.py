@@ -41,8 +41,8 @@ FILTER_BITS = 1 << 22
 STAR_ROUNDS = 2
 STAR_HUBS = 3
 #: In these rounds, sets of more than ``SMALL_SET`` grams are looked up by one in so many of them.
-STAR_SHARE = 8
-SMALL_SET = 64
+STAR_SHARE = 4
+SMALL_SET = 256
 #: Columns of a set's parity bits, 64 in each.
 PARITY = [f"parity{k}" for k in range(8)]
 #: A prefix has one gram more for so many grams of its set.
@@ -276,7 +276,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(id_order(id_col).alias("id"), text_tag(text_col).alias("tag"), F.col(text_col).alias("text"))
     rows = prefix_rows(texts, frequent_grams(texts, words), words, percent)
     whole = F.when(F.col("gram").isNull(), F.col("node")).otherwise(F.col("gram"))
-    held = rows.withColumn("key", whole).repartition("key").sortWithinPartitions("gram", "node")
+    held = rows.repartition(whole).sortWithinPartitions("gram", "node")
     grams = saved(held.mapInArrow(split_rows, "id long, tag long, node long, size long, gram long, place int"), "grams")
     own = grams.where("gram is null")
     shared = saved(met_often(grams.where("gram is not null").select("gram", "node", "size", "place"), percent), "gram-shared")
