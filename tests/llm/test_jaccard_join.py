@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.llm.components import connected_components
-from txnrisk.llm.jaccard_join import met_often, near_duplicate_groups, similar_documents, split_rows
+from txnrisk.llm.jaccard_join import met_often, near_duplicate_groups, pairs_apart, similar_documents, split_rows
 from txnrisk.llm.tables import LAST_ID, probably_in
 
 
@@ -80,6 +80,20 @@ def test_copies_of_one_set_do_not_share_grams(size):
     assert kept == [(None, 1), (None, 1), (6, 1), (6, 2), (6, 3), (8, 1), (8, 3)]
 
 
+@pytest.mark.parametrize("chunk", [1, 2, 3, 20])
+def test_grams_count_only_among_sets_of_similar_size(chunk):
+    rows = [(None, 10, 1), (5, 10, 1), (5, 14, 2), (6, 74, 3), (6, 100, 4), (7, 75, 5), (7, 75, 5), (7, 100, 4), (7, 133, 6), (7, 400, 7), (8, 20, 8), (9, 20, 9)]
+    table = pa.table(dict(zip(("gram", "size", "node"), (pa.array(c, pa.int64()) for c in zip(*rows)))))
+    kept = [r for b in split_rows(iter(table.to_batches(max_chunksize=chunk)), 75) for r in zip(*b.to_pydict().values())]
+    assert kept == [(None, 10, 1), (7, 75, 5), (7, 100, 4), (7, 133, 6)]
+
+
+def test_sets_of_one_component_are_not_compared_again(spark):
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (5, 5), (6, 5)], "node long, label long")
+    pairs = spark.createDataFrame([(1, 2), (2, 3), (3, 5), (5, 6), (6, 7), (7, 8)], "hub long, node long")
+    assert sorted(map(tuple, pairs_apart(pairs, labels).collect())) == [(3, 5), (6, 7), (7, 8)]
+
+
 def test_sets_that_share_a_short_passage_leave(spark):
     # a similar set has at least 300 of 400 grams, so its prefix has 9 spare ones
     rows = [(g, 1, 400) for g in range(9)] + [(g, 2, 400) for g in range(10)] + [(1, 3, 20)]

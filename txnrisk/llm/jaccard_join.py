@@ -10,9 +10,10 @@ Documents that meet in enough prefix grams are candidates; the rest, most of a c
 leave before their sets are written. First each candidate is compared with
 a few others, in rounds: members of the group most common among those that share
 its grams. That already ties large groups of copies together. Then
-whatever still stands apart is compared with all others of its grams, unless their
+whatever still stands apart is compared with all others that share enough of its prefix, unless their
 parity bits (whether an even or odd number of grams fall on each bit) differ in
-more places than the grams of similar sets can. The comparison is a join with a prefix tree: a document's partners are sorted by their
+more places than the grams of similar sets can. A few of these partners come first, as the
+links to them may already tie it to the rest. The comparison is a join with a prefix tree: a document's partners are sorted by their
 grams, so that neighbours share a path from the root. Walking along them keeps the overlap
 counted so far at every depth of the path, and a path is left as soon as the
 grams that remain cannot reach the overlap needed.
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import LOWER, NOT_SPACE, RangeHashes, concat_ranges, mix64, text_slices, word_bounds, word_codes
@@ -43,6 +44,10 @@ STAR_HUBS = 3
 #: In these rounds, sets of more than ``SMALL_SET`` grams are looked up by one in so many of them.
 STAR_SHARE = 4
 SMALL_SET = 256
+#: A hub that a set met in less than this share of the grams they must have in common is not tried in these rounds.
+STAR_LEAST = 1 / 16
+#: Partners that a set is compared with before the components it is then in spare it the others.
+FIRST_PARTNERS = 16
 #: Columns of a set's parity bits, 64 in each.
 PARITY = [f"parity{k}" for k in range(8)]
 #: A prefix has one gram more for so many grams of its set.
@@ -128,8 +133,12 @@ def prefix_rows(texts: DataFrame, frequent: np.ndarray, words: int, percent: int
     return texts.mapInArrow(cut, "id long, tag long, node long, size long, gram long, place int")
 
 
-def split_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by gram and node: the documents' own, and one for each set of the grams that several sets have."""
+def split_rows(batches: Iterator[pa.RecordBatch], percent: int = 0) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by gram and node: the documents' own, and one for each set of the grams that several sets have.
+
+    With ``percent``, rows are sorted by gram, size and node, and only sets with at least
+    that share of each other's size count: a set that has such a partner has one beside it.
+    """
     last = None  # the row before the batch and whether it was given out
     for batch in batches:
         if not batch.num_rows:
@@ -143,6 +152,9 @@ def split_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch, own, grams = batch.filter(pa.array(new)), own[new], grams[new]
         same = np.zeros(len(grams) + 1, bool)
         same[1:-1] = (grams[1:] == grams[:-1]) & ~own[1:] & ~own[:-1]
+        if percent:
+            sizes = batch.column("size").to_numpy()
+            same[1:-1] &= 100 * sizes[:-1] >= percent * sizes[1:]
         keep = own | same[:-1] | same[1:]
         if last is not None and last[1]:
             keep[0] = False
@@ -266,6 +278,18 @@ def still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(mixed, "gram")
 
 
+def joined_components(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The components of ``labels``, if there are any yet, joined by new links."""
+    return connected_components(links if labels is None else labels.toDF("a", "b").union(links))
+
+
+def pairs_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs (hub, node) of sets in different components. A set without a label is its own."""
+    for c in ("hub", "node"):
+        pairs = pairs.join(labels.toDF(c, f"{c}_label"), c, "left")
+    return pairs.where(F.coalesce("hub_label", "hub") != F.coalesce("node_label", "node")).select("hub", "node")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = GRAM_WORDS, percent: int = 75) -> DataFrame:
     """Per row of ``docs``: id, tag, n_grams and component, the smallest id that links lead to.
 
@@ -276,8 +300,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(id_order(id_col).alias("id"), text_tag(text_col).alias("tag"), F.col(text_col).alias("text"))
     rows = prefix_rows(texts, frequent_grams(texts, words), words, percent)
     whole = F.when(F.col("gram").isNull(), F.col("node")).otherwise(F.col("gram"))
-    held = rows.repartition(whole).sortWithinPartitions("gram", "node")
-    grams = saved(held.mapInArrow(split_rows, "id long, tag long, node long, size long, gram long, place int"), "grams")
+    held = rows.repartition(whole).sortWithinPartitions("gram", "size", "node")
+    grams = saved(held.mapInArrow(lambda it: split_rows(it, percent), "id long, tag long, node long, size long, gram long, place int"), "grams")
     own = grams.where("gram is null")
     shared = saved(met_often(grams.where("gram is not null").select("gram", "node", "size", "place"), percent), "gram-shared")
 
@@ -286,29 +310,32 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = saved(set_table(probably_in(texts, first, ["id", "tag"]).join(first.hint("shuffle_hash"), ["id", "tag"]), words), "gram-sets")
     forget(first)
 
-    def may_link(a: str, b: str):
-        size, rest = (lambda t: F.col(f"{t}.size")), (lambda t: F.col(f"{t}.size") - F.col(f"{t}.place"))
-        return (100 + percent) * F.least(rest(a), rest(b)) >= percent * (size(a) + size(b))
+    spare = F.floor(F.least("n.size", "h.size") / GRAMS_PER_SPARE)
+
+    def may_link(before: Column | int = 0) -> Column:
+        """Whether the grams from this one on, and so many shared ones before it, can be overlap enough."""
+        rest = F.least(F.col("n.size") - F.col("n.place"), F.col("h.size") - F.col("h.place"))
+        return (100 + percent) * (rest + before) >= percent * (F.col("n.size") + F.col("h.size"))
 
     # few partners each: every gram offers sets of its most common component, by chance, and a set takes those it meets most often
     some = shared.where((F.col("size") <= SMALL_SET) | (F.pmod("gram", F.lit(STAR_SHARE)) == 0))
-    apart, links, tested, written = some.withColumn("label", F.col("node")), None, None, []
+    apart, labels, tested, written = some.withColumn("label", F.col("node")), None, None, []
     for turn in range(STAR_ROUNDS):
         by_chance = [F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(k)), "node", "size", "place", "label")) for k in range(STAR_HUBS)]
-        if links is None:  # no components yet
+        if labels is None:  # no components yet
             hubs = apart.groupBy("gram").agg(F.array(*by_chance).alias("hubs"))
         else:
             common = apart.groupBy("gram", "label").agg(F.count("*").alias("n"), F.array(*by_chance).alias("hubs"))
             hubs = common.groupBy("gram").agg(F.max_by("hubs", F.struct("n", F.xxhash64("label", F.lit(turn)))).alias("hubs"))
         hubs = hubs.select("gram", F.posexplode("hubs").alias("choice", "h")).select("gram", "choice", "h.*")
-        met = apart.alias("n").join(hubs.alias("h"), "gram").where(may_link("n", "h") & (F.col("n.label") != F.col("h.label")))
-        met = met.groupBy(F.col("h.node").alias("hub"), F.col("n.node").alias("node"), "choice").agg(F.count("*").alias("n"))
+        met = apart.alias("n").join(hubs.alias("h"), "gram").where(may_link() & (F.col("n.label") != F.col("h.label")))
+        met = met.groupBy(F.col("h.node").alias("hub"), F.col("n.node").alias("node"), "choice").agg(F.count("*").alias("n"), F.max(spare).alias("spare"))
+        met = met.where(F.col("n") > STAR_LEAST * F.col("spare"))
         met = met if tested is None else met.join(tested, ["hub", "node"], "left_anti")
         pairs = saved(met.groupBy("node", "choice").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub")).select("hub", "node").distinct(), "gram-pairs")
         found = linked_pairs(pairs, sets, percent)
         tested = pairs if tested is None else tested.union(pairs)
-        links = found if links is None else links.union(found)
-        labels = connected_components(links)
+        labels = joined_components(labels, found)
         if turn < STAR_ROUNDS - 1:
             rest = still_apart(some, labels)
         else:
@@ -319,14 +346,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             forget(apart)
         apart = rest
 
-    rest = apart.alias("n").join(apart.alias("h"), "gram").where((F.col("n.node") > F.col("h.node")) & (F.col("n.label") != F.col("h.label")) & may_link("n", "h") & similar_parity("n", "h", percent))
-    rest = rest.select(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).distinct().join(tested, ["hub", "node"], "left_anti")
-    pairs = saved(rest, "gram-pairs")
+    rest = apart.alias("n").join(apart.alias("h"), "gram").where((F.col("n.node") > F.col("h.node")) & (F.col("n.label") != F.col("h.label")) & may_link(spare) & similar_parity("n", "h", percent))
+    rest = rest.groupBy(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).agg(F.count("*").alias("n"), F.max(spare).alias("spare"))
+    rest = rest.where("n > spare").select("hub", "node").join(tested, ["hub", "node"], "left_anti")
+    turn = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("hub", "node"), "hub"))
+    pairs = saved(rest.withColumn("turn", turn), "gram-pairs")
     forget(apart)
-    found = linked_pairs(pairs, sets, percent)
-    forget(sets, pairs)
-    labels = connected_components(links.union(found))
-    forget(*written, found)
+    first = linked_pairs(pairs.where(F.col("turn") <= FIRST_PARTNERS), sets, percent)
+    labels = joined_components(labels, first)
+    found = linked_pairs(pairs_apart(pairs.where(F.col("turn") > FIRST_PARTNERS), labels), sets, percent)
+    labels = joined_components(labels, found)
+    forget(sets, pairs, *written, first, found)
 
     grouped = own.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = grouped.where("size > 0").groupBy("label").agg(F.min("id").alias("least"))
