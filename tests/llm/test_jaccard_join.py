@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from txnrisk.llm import jaccard_join
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.jaccard_join import met_often, near_duplicate_groups, pairs_apart, similar_documents, split_rows
 from txnrisk.llm.tables import LAST_ID, probably_in
@@ -101,6 +102,29 @@ def test_sets_that_share_a_short_passage_leave(spark):
     assert {r.node for r in kept.collect()} == {2, 3} and kept.count() == 11
 
 
+def test_copies_of_one_text_are_tied_by_the_least_changed(spark, monkeypatch):
+    # made-up copies with up to 10 new words each: two are similar if they have about 11 between them
+    rng = random.Random(5)
+    base, docs = [f"w{rng.randrange(5000)}" for _ in range(400)], []
+    for i in range(150):
+        w = list(base)
+        for at in rng.sample(range(5, 395), i % 11):
+            w[at] = f"new{rng.randrange(10**9)}"
+        docs.append((i, " ".join(w)))
+    left, saved = [], jaccard_join.saved
+
+    def counted(df, name):
+        table = saved(df, name)
+        if "turn" in table.columns:
+            left.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "saved", counted)
+    got = similar_documents(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1))
+    assert sorted((r.id, r.n_grams, r.component) for r in got.collect()) == expected(docs)
+    assert len(left) == 1 and left[0] < 2 * len(docs)
+
+
 def test_filter_keeps_all_named_rows(spark):
     rows = spark.range(100_000).withColumn("tag", F.col("id") % 7)
     kept = probably_in(rows, rows.where("id % 100 = 0"), ["id", "tag"])

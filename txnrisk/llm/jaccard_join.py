@@ -9,7 +9,7 @@ grams last, so passages that many documents quote hardly bring them together.
 Documents that meet in enough prefix grams are candidates; the rest, most of a corpus,
 leave before their sets are written. First each candidate is compared with
 a few others, in rounds: members of the group most common among those that share
-its grams. That already ties large groups of copies together. Then
+its grams, one of them the least changed. That already ties large groups of copies together. Then
 whatever still stands apart is compared with all others that share enough of its prefix, unless their
 parity bits (whether an even or odd number of grams fall on each bit) differ in
 more places than the grams of similar sets can. A few of these partners come first, as the
@@ -39,7 +39,7 @@ FREQUENT = 200_000
 FREQUENT_FROM = 20
 FILTER_BITS = 1 << 22
 #: Rounds in which each set is compared with a few others before all that are left are, and how many.
-STAR_ROUNDS = 2
+STAR_ROUNDS = 3
 STAR_HUBS = 3
 #: In these rounds, sets of more than ``SMALL_SET`` grams are looked up by one in so many of them.
 STAR_SHARE = 4
@@ -52,6 +52,8 @@ FIRST_PARTNERS = 16
 PARITY = [f"parity{k}" for k in range(8)]
 #: A prefix has one gram more for so many grams of its set.
 GRAMS_PER_SPARE = 32
+#: The last join asks for one in so many of these further grams: with fewer, a pair meets in fewer rows, but more pairs are compared.
+SPARE_SHARE = 4
 #: Bytes of a gram's hash that a set keeps.
 GRAM_BYTES = 6
 #: Partners of one document that are compared in one task.
@@ -271,6 +273,15 @@ def set_table(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(pack, f"node long, size long, grams binary, {', '.join(f'{c} long' for c in PARITY)}")
 
 
+def central() -> Column:
+    """Orders the sets that share a gram by how few rarer grams they have, for their size.
+
+    Copies of one text have only those of their own changes, so the first is the one
+    that most others are similar to.
+    """
+    return F.floor(F.col("place") / F.col("size") * (1 << 20))
+
+
 def still_apart(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of grams that sets of different components share, with their component."""
     rows = shared.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -321,11 +332,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     some = shared.where((F.col("size") <= SMALL_SET) | (F.pmod("gram", F.lit(STAR_SHARE)) == 0))
     apart, labels, tested, written = some.withColumn("label", F.col("node")), None, None, []
     for turn in range(STAR_ROUNDS):
-        by_chance = [F.min(F.struct(F.xxhash64("node", F.lit(turn), F.lit(k)), "node", "size", "place", "label")) for k in range(STAR_HUBS)]
+        orders = [central(), *(F.xxhash64("node", F.lit(turn), F.lit(k)) for k in range(1, STAR_HUBS))]
+        chosen = [F.min(F.struct(order.alias("order"), "node", "size", "place", "label")) for order in orders]
         if labels is None:  # no components yet
-            hubs = apart.groupBy("gram").agg(F.array(*by_chance).alias("hubs"))
+            hubs = apart.groupBy("gram").agg(F.array(*chosen).alias("hubs"))
         else:
-            common = apart.groupBy("gram", "label").agg(F.count("*").alias("n"), F.array(*by_chance).alias("hubs"))
+            common = apart.groupBy("gram", "label").agg(F.count("*").alias("n"), F.array(*chosen).alias("hubs"))
             hubs = common.groupBy("gram").agg(F.max_by("hubs", F.struct("n", F.xxhash64("label", F.lit(turn)))).alias("hubs"))
         hubs = hubs.select("gram", F.posexplode("hubs").alias("choice", "h")).select("gram", "choice", "h.*")
         met = apart.alias("n").join(hubs.alias("h"), "gram").where(may_link() & (F.col("n.label") != F.col("h.label")))
@@ -346,9 +358,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             forget(apart)
         apart = rest
 
-    rest = apart.alias("n").join(apart.alias("h"), "gram").where((F.col("n.node") > F.col("h.node")) & (F.col("n.label") != F.col("h.label")) & may_link(spare) & similar_parity("n", "h", percent))
-    rest = rest.groupBy(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).agg(F.count("*").alias("n"), F.max(spare).alias("spare"))
-    rest = rest.where("n > spare").select("hub", "node").join(tested, ["hub", "node"], "left_anti")
+    before = F.floor(spare / SPARE_SHARE)
+    rest = apart.alias("n").join(apart.alias("h"), "gram").where((F.col("n.node") > F.col("h.node")) & (F.col("n.label") != F.col("h.label")) & may_link(before) & similar_parity("n", "h", percent))
+    rest = rest.groupBy(F.col("h.node").alias("hub"), F.col("n.node").alias("node")).agg(F.count("*").alias("n"), F.max(before).alias("before"))
+    rest = rest.where("n > before").select("hub", "node").join(tested, ["hub", "node"], "left_anti")
     turn = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("hub", "node"), "hub"))
     pairs = saved(rest.withColumn("turn", turn), "gram-pairs")
     forget(apart)
